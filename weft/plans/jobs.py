@@ -94,3 +94,45 @@ def autocomplete_lookup_job(
     if model is None:
         raise ValueError("give a model or the database settings to read it from")
     return answer_requests(requests, prefix_answers(model, limit))
+
+
+def matvec_job(a: DataFrame, x: DataFrame, out_dir: str) -> DataFrame:
+    """The two-stage matrix-vector job: product terms written as
+    ``row,col,value`` text to ``<out_dir>/terms``, then ``y = A x`` written as
+    ``idx,value`` text to ``<out_dir>/result``.  The result is read back with
+    the strict vector reader, which fails on a malformed line."""
+    from weft.operators.linalg import matvec_terms
+    from weft.sources.files import read_matrix, read_vector
+    from weft.sources.sinks import write_cells_csv
+
+    spark = a.sparkSession
+    write_cells_csv(matvec_terms(a, x), f"{out_dir}/terms", ["row", "col", "value"])
+    terms = read_matrix(spark, f"{out_dir}/terms")
+    from pyspark.sql import functions as F
+
+    y = terms.groupBy(F.col("row").alias("idx")).agg(F.sum("value").alias("value"))
+    write_cells_csv(y, f"{out_dir}/result", ["idx", "value"])
+    return read_vector(spark, f"{out_dir}/result")
+
+
+def matmul_job(a: DataFrame, b: DataFrame, out_dir: str) -> DataFrame:
+    """The two-stage matrix-matrix job: every product term written to
+    ``<out_dir>/terms`` (``row,k,col,value``), then the sums written as
+    ``row,col,value`` text to ``<out_dir>/result`` and read back."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from weft.operators.linalg import matmul_terms
+    from weft.sources.files import read_matrix
+    from weft.sources.sinks import write_cells_csv
+
+    spark = a.sparkSession
+    write_cells_csv(matmul_terms(a, b), f"{out_dir}/terms", ["row", "k", "col", "value"])
+    schema = T.StructType(
+        [T.StructField(c, T.LongType()) for c in ("row", "k", "col")]
+        + [T.StructField("value", T.DoubleType())]
+    )
+    terms = spark.read.csv(f"{out_dir}/terms", schema=schema, mode="FAILFAST")
+    c = terms.groupBy("row", "col").agg(F.sum("value").alias("value"))
+    write_cells_csv(c, f"{out_dir}/result", ["row", "col", "value"])
+    return read_matrix(spark, f"{out_dir}/result")
