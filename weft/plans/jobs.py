@@ -136,3 +136,18 @@ def matmul_job(a: DataFrame, b: DataFrame, out_dir: str) -> DataFrame:
     c = terms.groupBy("row", "col").agg(F.sum("value").alias("value"))
     write_cells_csv(c, f"{out_dir}/result", ["row", "col", "value"])
     return read_matrix(spark, f"{out_dir}/result")
+
+
+def pagerank_export_job(edges: DataFrame, ranks: DataFrame, csv_dir: str, json_dir: str) -> DataFrame:
+    """The graph export: each edge ``(src, dst)`` with its target's rank written
+    as CSV (header ``source,target,value``) to ``csv_dir``, then that CSV read
+    back and written as node-link JSON (``nodes`` with ``id, group = id mod 3``
+    and ``links``) under ``json_dir``.  Returns the links read back."""
+    from weft.operators.graph import graph_nodes, ranked_links
+    from weft.sources.sinks import read_links_csv, write_links_csv, write_node_link_json
+
+    write_links_csv(ranked_links(edges, ranks), csv_dir)
+    back = read_links_csv(edges.sparkSession, csv_dir)
+    nodes = graph_nodes(back).withColumnRenamed("node_group", "group")
+    write_node_link_json(nodes, back, json_dir)
+    return back
