@@ -151,3 +151,32 @@ def pagerank_export_job(edges: DataFrame, ranks: DataFrame, csv_dir: str, json_d
     nodes = graph_nodes(back).withColumnRenamed("node_group", "group")
     write_node_link_json(nodes, back, json_dir)
     return back
+
+
+def recommender_job(ratings: DataFrame, out_dir: str) -> DataFrame:
+    """The staged recommender over rating rows ``(user_id, item_id, rating)``.
+
+    Writes under ``out_dir``: ``histories``, ``cooccurrence``, ``weights`` and
+    ``means`` as Parquet (each later stage reads the stored earlier one, so a
+    lost executor never recomputes the chain), then ``predictions`` as
+    ``user:item TAB score`` text.  Returns the predictions read back as
+    ``(user_id, item_id, score)``.
+    """
+    from pyspark.sql import functions as F
+
+    from weft.operators import recommend as rec
+    from weft.plans.storage import save_and_reload
+    from weft.sources.files import read_keyed
+
+    save_and_reload(rec.user_histories(ratings), f"{out_dir}/histories")
+    cooc = save_and_reload(rec.cooccurrence(ratings), f"{out_dir}/cooccurrence")
+    weights = save_and_reload(rec.item_weights(cooc), f"{out_dir}/weights")
+    means = save_and_reload(rec.user_means(ratings), f"{out_dir}/means")
+    scored = rec.scores(ratings, weights=weights, means=means)
+    write_keyed(scored, f"{out_dir}/predictions", ["user_id", "item_id"], ["score"], order=False)
+    back = read_keyed(
+        ratings.sparkSession, f"{out_dir}/predictions", ["user_id", "item_id"], ["score"], key_sep=":"
+    )
+    return back.select(
+        F.col("user_id").cast("long"), F.col("item_id").cast("long"), F.col("score").cast("double")
+    )

@@ -86,3 +86,30 @@ def grid_product(
         "_lb", F.explode(F.sequence(F.lit(0), F.lit(n_left_blocks - 1)))
     )
     return lft.join(rgt, ["_lb", "_rb"]).drop("_lb", "_rb")
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    chunk: int = SELF_JOIN_CHUNK,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that splits heavy keys of ``big``.
+
+    A key held by ``h`` rows of ``big`` is cut into ``ceil(h / chunk)`` salted
+    slices by a hash of the row; the rows of ``small`` with that key are
+    repeated once per slice.  Each task then pairs at most ``chunk`` rows of
+    ``big`` with the key's rows of ``small``, however many rows the key has.
+    The per-key sizes are one small aggregate row per key.
+    """
+    sizes = big.groupBy(key).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_slices")
+    )
+    salt_src = F.xxhash64(*[F.col(c) for c in big.columns])
+    left = big.join(sizes, key).withColumn(
+        "_salt", F.pmod(salt_src, F.col("_slices")).cast("int")
+    ).drop("_slices")
+    right = small.join(sizes, key).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    ).drop("_slices")
+    return left.join(right, [key, "_salt"]).drop("_salt")
