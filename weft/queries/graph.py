@@ -107,7 +107,6 @@ FROM passed p FULL JOIN kept k ON p.node = k.node
 """
 
 
-
 def _walk_sql(start: str, keep: str = "0.15", share: str = "0.85", rounded: bool = False) -> str:
     """The rank walk as a recursive query: ``walk(it, node, rank)`` for the
     start vector (``it = 0``, from the ``start`` query) and each of the 30
@@ -127,6 +126,7 @@ walk(it, node, rank) AS (
 
 _PRIOR_START = "SELECT 0, page_id, rank FROM rank_priors"
 
+
 def _run(spark: SparkSession, tables_dir: str, state_dir: str, **kw) -> DataFrame:
     return graph.pagerank(
         _transitions(spark, tables_dir), _priors(spark, tables_dir), STEPS, BETA, state_dir=state_dir, **kw

@@ -37,7 +37,9 @@ toks AS (SELECT file_name, record_no, regexp_extract_all(lower(text), '[a-z]+')
          WHERE len(regexp_extract_all(lower(text), '[a-z]+')) >= 2)"""
 
 
-def _grams_sql(tokens_cte: str, max_n: int) -> str:
+def gram_counts_sql(tokens_cte: str, max_n: int) -> str:
+    """SQL defining ``counts(ngram, n, cnt)`` over the ``toks(tokens)`` of
+    ``tokens_cte``."""
     return tokens_cte + f""",
 grams AS (SELECT array_to_string(tokens[s:s+g-1], ' ') AS ngram, CAST(g AS INTEGER) AS n
           FROM toks, range(1, len(tokens) + 1) r(s), range(1, {max_n + 1}) q(g)
@@ -45,8 +47,10 @@ grams AS (SELECT array_to_string(tokens[s:s+g-1], ' ') AS ngram, CAST(g AS INTEG
 counts AS (SELECT ngram, n, CAST(count(*) AS BIGINT) AS cnt FROM grams GROUP BY ngram, n)"""
 
 
-def _model_sql(tokens_cte: str) -> str:
-    return _grams_sql(tokens_cte, 5) + """,
+def model_sql(tokens_cte: str) -> str:
+    """SQL of the model (threshold 20, top 10) over the ``toks(tokens)`` of
+    ``tokens_cte``."""
+    return gram_counts_sql(tokens_cte, 5) + """,
 pairs AS (SELECT regexp_extract(ngram, '^(.*) [^ ]+$', 1) AS prefix,
                  regexp_extract(ngram, '([^ ]+)$', 1) AS next_word, cnt
           FROM counts WHERE n >= 2 AND cnt >= 20),
@@ -104,7 +108,7 @@ def ngram_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ngram_count_job(_delimited_segments(spark, tables_dir), out)
 
 
-NGRAM_COUNT_JOB_SQL = _grams_sql(_TOKENS, 5) + """
+NGRAM_COUNT_JOB_SQL = gram_counts_sql(_TOKENS, 5) + """
 SELECT ngram, n, cnt FROM counts
 """
 
@@ -125,7 +129,7 @@ def frequent_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.frequent_ngrams(ngrams.gram_counts(_delimited_segments(spark, tables_dir)), 20)
 
 
-FREQUENT_NGRAMS_SQL = _grams_sql(_TOKENS, 5) + """
+FREQUENT_NGRAMS_SQL = gram_counts_sql(_TOKENS, 5) + """
 SELECT ngram, n, cnt FROM counts WHERE cnt >= 20
 """
 
@@ -135,7 +139,7 @@ def next_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.next_word_counts(ngrams.gram_counts(_delimited_segments(spark, tables_dir)))
 
 
-NEXT_WORD_COUNTS_SQL = _grams_sql(_TOKENS, 5) + """
+NEXT_WORD_COUNTS_SQL = gram_counts_sql(_TOKENS, 5) + """
 SELECT regexp_extract(ngram, '^(.*) [^ ]+$', 1) AS prefix, regexp_extract(ngram, '([^ ]+)$', 1) AS next_word, cnt
 FROM counts WHERE n >= 2
 """
@@ -147,7 +151,7 @@ def top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ac.top_next_words(pairs, 10)
 
 
-TOP_NEXT_WORDS_SQL = _grams_sql(_TOKENS, 5) + """,
+TOP_NEXT_WORDS_SQL = gram_counts_sql(_TOKENS, 5) + """,
 pairs AS (SELECT regexp_extract(ngram, '^(.*) [^ ]+$', 1) AS prefix,
                  regexp_extract(ngram, '([^ ]+)$', 1) AS next_word, cnt FROM counts WHERE n >= 2),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY prefix ORDER BY cnt DESC, next_word) AS INTEGER) AS rank FROM pairs)
@@ -168,7 +172,7 @@ def autocomplete_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.autocomplete_model_job(_delimited_segments(spark, tables_dir), out)
 
 
-AUTOCOMPLETE_MODEL_JOB_SQL = _model_sql(_TOKENS)
+AUTOCOMPLETE_MODEL_JOB_SQL = model_sql(_TOKENS)
 
 
 def autocomplete_model_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def autocomplete_model_sentences(spark: SparkSession, tables_dir: str) -> DataFr
     return ac.autocomplete_model(ngrams.gram_counts(_sentence_segments(spark, tables_dir)))
 
 
-AUTOCOMPLETE_MODEL_SENTENCES_SQL = _model_sql(
+AUTOCOMPLETE_MODEL_SENTENCES_SQL = model_sql(
     _DOCS
     + """,
 parts AS (SELECT file_name, string_split_regex(text, '[.,!?;]') AS p FROM docs),
@@ -191,7 +195,7 @@ def autocomplete_model_whole_files(spark: SparkSession, tables_dir: str) -> Data
     return ac.autocomplete_model(ngrams.gram_counts(_file_segments(spark, tables_dir)))
 
 
-AUTOCOMPLETE_MODEL_WHOLE_FILES_SQL = _model_sql(
+AUTOCOMPLETE_MODEL_WHOLE_FILES_SQL = model_sql(
     _DOCS
     + """,
 toks AS (SELECT regexp_extract_all(lower(text), '[a-z]+') AS tokens FROM docs
@@ -201,7 +205,7 @@ toks AS (SELECT regexp_extract_all(lower(text), '[a-z]+') AS tokens FROM docs
 
 def _suggest_sql(where: str) -> str:
     return (
-        "WITH model AS (" + _model_sql(_TOKENS) + "),\n"
+        "WITH model AS (" + model_sql(_TOKENS) + "),\n"
         + f"""cand AS (SELECT * FROM model WHERE {where} ORDER BY cnt DESC, prefix, next_word LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, prefix, next_word) AS INTEGER) AS pos,
        prefix, next_word, cnt, prefix || ' ' || next_word AS suggestion FROM cand"""
@@ -232,7 +236,7 @@ def autocomplete_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 AUTOCOMPLETE_LOOKUP_JOB_SQL = (
-    "WITH model AS (" + _model_sql(_TOKENS) + """),
+    "WITH model AS (" + model_sql(_TOKENS) + """),
 reqs AS (SELECT query_id, lower(typed) AS t FROM typed_queries WHERE typed IS NOT NULL),
 cand AS (SELECT query_id, prefix || ' ' || next_word AS suggestion, cnt,
                 row_number() OVER (PARTITION BY query_id ORDER BY cnt DESC, prefix, next_word) AS pos
