@@ -37,13 +37,31 @@ toks AS (SELECT file_name, record_no, regexp_extract_all(lower(text), '[a-z]+')
          WHERE len(regexp_extract_all(lower(text), '[a-z]+')) >= 2)"""
 
 
+def _positions_sql(max_n: int) -> str:
+    """CTEs ``words(rid, pos, len, w1 .. w<max_n>)``: each word of each record
+    of ``toks(tokens)`` with the words that follow it."""
+    leads = ", ".join(f"lead(w, {k - 1}) OVER r AS w{k}" for k in range(2, max_n + 1))
+    return f""",
+recs_n AS (SELECT row_number() OVER () AS rid, tokens FROM toks),
+flat AS (SELECT rid, len(tokens) AS len, unnest(tokens) AS w, generate_subscripts(tokens, 1) AS pos FROM recs_n),
+words AS (SELECT rid, pos, len, w AS w1, {leads} FROM flat WINDOW r AS (PARTITION BY rid ORDER BY pos))"""
+
+
+def _grams_select(max_n: int, extra: str = "") -> str:
+    parts = []
+    for g in range(1, max_n + 1):
+        ws = ", ".join(f"w{k}" for k in range(1, g + 1))
+        parts.append(
+            f"SELECT {extra}concat_ws(' ', {ws}) AS ngram, CAST({g} AS INTEGER) AS n FROM words WHERE pos + {g - 1} <= len"
+        )
+    return "\n    UNION ALL ".join(parts)
+
+
 def gram_counts_sql(tokens_cte: str, max_n: int) -> str:
     """SQL defining ``counts(ngram, n, cnt)`` over the ``toks(tokens)`` of
     ``tokens_cte``."""
-    return tokens_cte + f""",
-grams AS (SELECT array_to_string(tokens[s:s+g-1], ' ') AS ngram, CAST(g AS INTEGER) AS n
-          FROM toks, range(1, len(tokens) + 1) r(s), range(1, {max_n + 1}) q(g)
-          WHERE s + g - 1 <= len(tokens)),
+    return tokens_cte + _positions_sql(max_n) + f""",
+grams AS ({_grams_select(max_n)}),
 counts AS (SELECT ngram, n, CAST(count(*) AS BIGINT) AS cnt FROM grams GROUP BY ngram, n)"""
 
 
@@ -94,12 +112,17 @@ def record_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.record_ngrams(_delimited_segments(spark, tables_dir))
 
 
-RECORD_NGRAMS_SQL = _TOKENS + """
-SELECT file_name, record_no, CAST(s AS INTEGER) AS start, CAST(g AS INTEGER) AS n,
-       array_to_string(tokens[s:s+g-1], ' ') AS ngram
-FROM toks, range(1, len(tokens) + 1) r(s), range(1, 6) q(g)
-WHERE s + g - 1 <= len(tokens)
-"""
+RECORD_NGRAMS_SQL = (
+    _TOKENS
+    + """,
+flat AS (SELECT file_name, record_no, len(tokens) AS len, unnest(tokens) AS w, generate_subscripts(tokens, 1) AS pos FROM toks),
+words AS (SELECT file_name, record_no, pos, len, w AS w1, lead(w, 1) OVER r AS w2, lead(w, 2) OVER r AS w3,
+                 lead(w, 3) OVER r AS w4, lead(w, 4) OVER r AS w5
+          FROM flat WINDOW r AS (PARTITION BY file_name, record_no ORDER BY pos))
+SELECT file_name, record_no, start, n, ngram FROM ("""
+    + _grams_select(5, "file_name, record_no, CAST(pos AS INTEGER) AS start, ")
+    + ")"
+)
 
 
 def ngram_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,6 +141,17 @@ def ngram_counts_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.gram_counts(_delimited_segments(spark, tables_dir), max_n=3, word_pattern=UNICODE_WORD)
 
 
+NGRAM_COUNTS_UNICODE_SQL = gram_counts_sql(
+    _RECORDS
+    + """,
+toks AS (SELECT regexp_extract_all(lower(text), '\\p{L}+') AS tokens FROM recs
+         WHERE len(regexp_extract_all(lower(text), '\\p{L}+')) >= 2)""",
+    3,
+) + """
+SELECT ngram, n, cnt FROM counts
+"""
+
+
 def ngram_counts_as_shipped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts with the original counter's quirks (double counting after a
     leading non-letter, the empty gram)."""
