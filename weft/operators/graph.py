@@ -184,7 +184,7 @@ def pagerank_teleport(
     transitions: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 500,
     state_dir: str | None = None,
 ) -> DataFrame:
@@ -192,7 +192,8 @@ def pagerank_teleport(
     its fixed point: ``r[v] = (1 - d)/N + d * (sum of prob * r[u] over links
     (u, v) + D/N)``, ``D`` the rank of pages without out-links.
 
-    Iterates until no rank changes by more than ``tol`` relative to itself.
+    Iterates until no rank changes by more than ``tol`` relative to itself
+    (the distance to the fixed point is then below ``tol * d / (1 - d)``).
     Each iteration is saved under ``state_dir`` and read back; the dangling
     mass and the change are one small aggregate per iteration.
     """
