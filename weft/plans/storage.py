@@ -30,8 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="weft-checkpoints-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
