@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import LETTER_WORD, words
 from weft.plans.prefix import running_offsets
+from weft.plans.storage import stored
 
 REC = ["file_name", "record_no"]
 
@@ -163,7 +164,8 @@ def gram_counts(
     ).select("g.ngram", "g.n")
     parts = [inner]
     if max_n >= 2 or min_words <= 1:
-        bnd = boundary(sw, max_n)
+        # The boundary table feeds several joins; it is stored once.
+        bnd = stored(boundary(sw, max_n))
         if max_n >= 2:
             parts.append(_crossing(bnd, max_n).select("ngram", "n"))
         # Segments with fewer words than the inner path takes: their in-segment

@@ -67,3 +67,10 @@ def save_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back, cutting the lineage at ``path``."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back, so
+    that plans using it several times compute it once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
