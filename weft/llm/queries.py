@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from weft.llm.decontaminate import contamination
 from weft.llm.language import Classifier, identify
 from weft.llm.licenses import license_labels
+from weft.llm.neardup import near_duplicates
 from weft.llm.packing import packed_documents
+from weft.llm.repeats import without_repeats
 from weft.llm.urlfilter import judge_urls
 from weft.sources.tables import read_table
 
@@ -70,3 +72,19 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 0.8 similar."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur twice."""
+    return without_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
