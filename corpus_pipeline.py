@@ -1,12 +1,73 @@
-"""Prepares a document collection for training in stages."""
+"""Prepares a document collection for training a language model.
+
+The stages run in this order, each on all rows the one before it kept:
+
+1. ``language``: drops texts without a recognisable language.
+2. ``near duplicates``: keeps one document of each group of similar ones.
+3. ``repeated passages``: cuts passages that occur more than once out of the texts.
+4. ``benchmark``: drops documents that hold passages of benchmark items.
+5. ``packing``: lays the tokenized documents out in sequences of fixed length.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weft.llm.decontaminate import contamination
+from weft.llm.language import UNKNOWN, Classifier, identify
+from weft.llm.neardup import near_duplicates
+from weft.llm.packing import packed_documents
+from weft.llm.repeats import without_repeats
+from weft.llm.storage import saved
+from weft.sources.tables import read_table
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose text has a language; the languages are learnt from ``lang``."""
+    found = identify(docs, Classifier.fit(docs))
+    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the near copies of one with a smaller id."""
+    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, their texts without passages that occur more than once."""
+    # A cut can leave part of a character, which is marked as such.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    left = without_repeats(docs).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that share no ten-word window with the benchmark items in ``sf_dir``."""
+    hit = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
+    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packed_documents(docs)
+
 
-STAGES: list = []
+STAGES = [
+    ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark", drop_benchmark_passages),
+    ("packing", pack_into_sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the documents table in ``sf_dir``."""
-    raise NotImplementedError
+    """Applies all stages to the documents in ``sf_dir`` and returns the last one's rows."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, sf_dir)

@@ -2,8 +2,8 @@
 
 Texts with equal words form one class.  The DartMinHash signature of each class is cut
 into bands, and classes that agree on a whole band meet in a bucket.  Pairs are never
-listed: in each round every member of a bucket is compared with one member, the
-bucket's hub, unless both are already connected.  Rounds change the hubs and go on
+listed: in each round every member of a bucket is compared with a few of them, the
+bucket's hubs, unless both are already connected.  Rounds change the hubs and go on
 until one finds nothing new.
 """
 
@@ -23,7 +23,7 @@ from weft.llm.storage import saved
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
-QUIET_ROUNDS = 2
+HUBS = 4
 
 
 def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     marks that document.  Words are as in the benchmark search; repeated shingles
     count as often as they occur.  Texts without words (null, empty, signs alone) and
     rows without an id are compared with nothing and kept.  Rows that repeat an id
-    count as one document.
+    count as one document, in the first of its rows' groups.
     """
     found = saved(sketches(docs), "sketches")
     classes = found.groupBy("words_hash").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
@@ -118,42 +118,41 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     some = members.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(shingle_sets(docs.join(some, "doc_id").dropDuplicates(["doc_id"])), "shingles")
 
-    # Documents that share an id or all their words are linked from the start.
-    same = found.join(classes.select("words_hash", "id"), "words_hash").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     links = None
     grouped = members.select("id", F.col("id").alias("group")).distinct()
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
+    turn = 0
+    while True:
         placed = members.join(grouped, "id")
-        order = F.struct(F.xxhash64("id", F.lit(turn)), "id", "group") if turn else F.struct(F.lit(0), "id", "group")
-        hubs = placed.groupBy("band", "key").agg(F.min(order).alias("hub"), F.min("group").alias("low"), F.max("group").alias("high"))
-        pairs = (
+        order = [F.min(F.struct(F.xxhash64("id", F.lit(turn + i)), "id", "group")) for i in range(HUBS)]
+        hubs = placed.groupBy("band", "key").agg(F.array(*order).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
+        new = saved(
             placed.join(hubs.where("low <> high"), ["band", "key"])
+            .select("id", "group", F.explode("hubs").alias("hub"))
             .where("group <> hub.group")
             .select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
             .distinct()
-        )
-        new = saved(
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", "left", "right")
             .mapInArrow(_similar(least), "a long, b long"),
             "similar",
         )
-        turn += 1
         if new.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+            break
+        turn += HUBS
         links = new if links is None else links.unionByName(new)
         joined = components(links).withColumnRenamed("component_id", "group")
         grouped = saved(
             members.select("id").distinct().join(joined, "id", "left").select("id", F.coalesce("group", "id").alias("group")), "groups"
         )
-    groups = components(same if links is None else same.unionByName(links))
-    ids = docs.select("doc_id").distinct()
-    return ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    groups = (
+        found.join(classes.select("words_hash", "id"), "words_hash")
+        .join(grouped, "id", "left")
+        .groupBy("doc_id")
+        .agg(F.min(F.coalesce("group", "id")).alias("group_id"))
+    )
+    return docs.select("doc_id").distinct().join(groups, "doc_id", "left").select(
         "doc_id",
-        F.coalesce("component_id", "doc_id").alias("group_id"),
-        F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        F.coalesce("group_id", "doc_id").alias("group_id"),
+        F.coalesce(F.col("group_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )

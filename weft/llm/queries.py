@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from weft.llm.decontaminate import contamination
 from weft.llm.language import Classifier, identify
 from weft.llm.licenses import license_labels
+from weft.llm.lmscore import score_documents
 from weft.llm.neardup import near_duplicates
 from weft.llm.packing import packed_documents
 from weft.llm.repeats import without_repeats
+from weft.llm.tokencounts import line_token_counts
 from weft.llm.urlfilter import judge_urls
+from weft.llm.vectors import near_equal_vectors
 from weft.sources.tables import read_table
 
 # Host, path and verdict of the listed URLs.
@@ -88,3 +91,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each text, learnt from nine tenths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_documents(docs, id_remainder(10) != 0)
+    return scored.select(
+        "doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def near_equal_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, and their groups."""
+    return near_equal_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens in each line of each document."""
+    return line_token_counts(read_table(spark, tables_dir, "documents"))

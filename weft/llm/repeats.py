@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weft.llm.bytearrays import Spans, mix, text_chunks
 from weft.llm.storage import saved
@@ -175,18 +176,23 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Takes repeated passages out of all texts of ``docs`` (``doc_id, text``).
 
-    Returns every row's ``(doc_id, n_bytes, removed, kept)``: the size of the UTF-8 text,
-    the removed ranges as an array of ``(start, end)`` that neither touch nor overlap,
-    and the bytes left, joined.  Null counts as empty; texts shorter than ``LENGTH`` bytes
-    stay whole; repeated rows are copies of each other.
+    Returns every row with ``n_bytes``, the size of its UTF-8 text, ``removed``, the cut
+    ranges as an array of ``(start, end)`` that neither touch nor overlap, and ``kept``, the
+    bytes left, joined, in place of ``text``.  Null counts as empty; texts shorter than
+    ``LENGTH`` bytes stay whole; repeated rows are copies of each other.  Other columns
+    are carried along, but for those with one of the three names.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    others = [c for c in docs.columns if c not in ("text", "n_bytes", "removed", "kept")]
+    texts = docs.select(F.struct(others).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc.doc_id", "text"))
     ranges = repeated_ranges(texts.where(F.octet_length("text") >= LENGTH).select("row", "text"))
     cuts = ranges.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(cuts, "row", "left").select("doc_id", "text", "ranges").mapInArrow(
-        _cut, f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    )
+    schema = StructType([texts.schema["doc"], *StructType.fromDDL(_CUT).fields])
+    cut = texts.join(cuts, "row", "left").select("doc", "text", "ranges").mapInArrow(_cut, schema)
+    return cut.select("doc.*", "n_bytes", "removed", "kept")
+
+
+_CUT = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,5 +213,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(merged)
             kept.append(b"".join([*left, text[upto:]]))
         yield pa.record_batch(
-            {"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "removed": pa.array(removed, kind), "kept": pa.array(kept, pa.binary())}
+            {"doc": batch.column("doc"), "n_bytes": pa.array(sizes, pa.int64()), "removed": pa.array(removed, kind), "kept": pa.array(kept, pa.binary())}
         )
