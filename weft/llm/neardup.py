@@ -2,9 +2,9 @@
 
 Texts with equal words form one class.  The DartMinHash signature of each class is cut
 into bands, and classes that agree on a whole band meet in a bucket.  Pairs are never
-listed: in each round every member of a bucket is compared with a few of them, the
-bucket's hubs, unless both are already connected.  Rounds change the hubs and go on
-until one finds nothing new.
+listed: in each round every member of a bucket is compared with one of them, the
+bucket's hub, unless both already carry the same label.  Similar ones take over the
+smaller label.  Rounds change the hubs and go on until one finds nothing new.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from weft.llm.storage import saved
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
-HUBS = 4
 
 
 def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +94,7 @@ def _similar(least: float):
                     common = np.count_nonzero(both[1:] == both[:-1])
                     if common >= least * (len(both) - common):
                         found.append(i)
-            yield batch.select(["a", "b"]).take(pa.array(found, pa.int64()))
+            yield batch.select(["a", "b", "label"]).take(pa.array(found, pa.int64()))
 
     return keep
 
@@ -119,32 +118,32 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sets = saved(shingle_sets(docs.join(some, "doc_id").dropDuplicates(["doc_id"])), "shingles")
 
     links = None
-    grouped = members.select("id", F.col("id").alias("group")).distinct()
+    labels = members.select("id", F.col("id").alias("label")).distinct()
     turn = 0
     while True:
-        placed = members.join(grouped, "id")
-        order = [F.min(F.struct(F.xxhash64("id", F.lit(turn + i)), "id", "group")) for i in range(HUBS)]
-        hubs = placed.groupBy("band", "key").agg(F.array(*order).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
+        placed = members.join(labels, "id")
+        # The same order in all buckets: few different hubs for each member.
+        hub = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "label"))
+        hubs = placed.groupBy("band", "key").agg(hub.alias("hub"), F.min("label").alias("low"), F.max("label").alias("high"))
         new = saved(
             placed.join(hubs.where("low <> high"), ["band", "key"])
-            .select("id", "group", F.explode("hubs").alias("hub"))
-            .where("group <> hub.group")
-            .select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+            .where("label <> hub.label")
+            .select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.least("label", "hub.label").alias("label"))
             .distinct()
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right")
-            .mapInArrow(_similar(least), "a long, b long"),
+            .select("a", "b", "label", "left", "right")
+            .mapInArrow(_similar(least), "a long, b long, label long"),
             "similar",
         )
         if new.isEmpty():
             break
-        turn += HUBS
+        turn += 1
         links = new if links is None else links.unionByName(new)
-        joined = components(links).withColumnRenamed("component_id", "group")
-        grouped = saved(
-            members.select("id").distinct().join(joined, "id", "left").select("id", F.coalesce("group", "id").alias("group")), "groups"
-        )
+        smaller = new.select(F.col("a").alias("id"), "label").unionByName(new.select(F.col("b").alias("id"), "label"))
+        labels = saved(labels.unionByName(smaller).groupBy("id").agg(F.min("label").alias("label")), "labels")
+    grouped = labels.where("false") if links is None else components(links)
+    grouped = grouped.toDF("id", "group")
     groups = (
         found.join(classes.select("words_hash", "id"), "words_hash")
         .join(grouped, "id", "left")
