@@ -53,9 +53,3 @@ def like_regex(pattern: str) -> str:
         else:
             parts.append(literal_regex(ch))
     return "(?s)^" + "".join(parts) + "$"
-
-
-def java_trim(text: Column) -> Column:
-    """Removes leading and trailing characters up to U+0020, as Java's
-    ``String.trim`` does (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")

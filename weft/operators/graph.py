@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.plans.storage import is_complete, list_dirs, new_run_dir
+from weft.plans.storage import new_run_dir, read_if_present
 
 
 def parse_adjacency(link_lists: DataFrame) -> DataFrame:
@@ -115,20 +115,17 @@ def pagerank_step(
     return passed.join(kept, "node", "full").select("node", rank.alias("rank"))
 
 
-_STEP = re.compile(r"^step-(\d{5})-[0-9a-f]+$")
+_STEP_LOG = "step int, path string, settings string"
+
+
+def _step_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_if_present(spark, f"{state_dir}/finished", _STEP_LOG)
 
 
 def completed_steps(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """Saved steps of a run: step number to the folder of its first complete
-    attempt (an attempt interrupted while writing has no success marker)."""
-    found: dict[int, str] = {}
-    for name in sorted(list_dirs(spark, state_dir)):
-        m = _STEP.match(name)
-        if m and int(m.group(1)) not in found:
-            path = f"{state_dir}/{name}"
-            if is_complete(spark, path):
-                found[int(m.group(1))] = path
-    return found
+    """Saved steps of a run: step number to its folder.  A step is logged once it is
+    written, so one that was interrupted is not among them."""
+    return {r.step: r.path for r in _step_log(spark, state_dir).orderBy(F.desc("path")).collect()}
 
 
 def pagerank(
@@ -147,13 +144,17 @@ def pagerank(
     Each step is saved as ``<state_dir>/step-NNNNN-<attempt>`` with columns
     ``(iteration, node, rank)``.  A run started again on the same
     ``state_dir`` continues after its last complete step, so no step is applied
-    twice.  ``stop_after`` ends the run early after that step number (a
+    twice; other settings than the saved steps' are refused.  ``stop_after`` ends the run early after that step number (a
     planned stop).  The transitions are hash-partitioned by source once and
     kept in memory; each step shuffles only the rank vector to meet them.
     """
     spark = transitions.sparkSession
     state_dir = state_dir or new_run_dir(spark, "pagerank")
     done = completed_steps(spark, state_dir)
+    settings = f"beta={beta} round_digits={round_digits} float32_beta={float32_beta}"
+    other = _step_log(spark, state_dir).where(F.col("settings") != settings).first()
+    if other:
+        raise ValueError(f"{state_dir} holds a run with {other.settings}, not {settings}")
     start = max((t for t in done if t <= iterations), default=0)
     ranks = spark.read.parquet(done[start]).select("node", "rank") if start else initial
     last = min(iterations, stop_after) if stop_after is not None else iterations
@@ -164,6 +165,7 @@ def pagerank(
                 new = pagerank_step(trans, ranks, beta, round_digits, float32_beta)
                 path = f"{state_dir}/step-{t:05d}-{uuid.uuid4().hex[:8]}"
                 new.select(F.lit(t).alias("iteration"), "node", "rank").write.parquet(path)
+                spark.createDataFrame([(t, path, settings)], _STEP_LOG).write.mode("append").parquet(f"{state_dir}/finished")
                 ranks = spark.read.parquet(path).select("node", "rank")
         finally:
             trans.unpersist()
@@ -236,6 +238,8 @@ def pagerank_teleport(
             dangling_mass = stats["d"] or 0.0
             if stats["change"] is None or stats["change"] < tol:
                 break
+        else:
+            raise RuntimeError(f"the ranks still change by more than {tol} after {max_iter} iterations")
     finally:
         trans.unpersist()
     return ranks.select("node", "rank")

@@ -80,16 +80,17 @@ def segment_words(segments: DataFrame, word_pattern: str = LETTER_WORD) -> DataF
     ).withColumn("nw", F.size("words"))
 
 
-def boundary(seg_words: DataFrame, max_n: int) -> DataFrame:
+def boundary(seg_words: DataFrame, max_n: int, min_words: int = 1) -> DataFrame:
     """Per segment with words: its offset in the record (``offset``), the
-    record's word count (``total``), its first and last ``max_n - 1`` words."""
-    k = max_n - 1
+    record's word count (``total``), its last ``max_n - 1`` and its first words: all of
+    them for segments with fewer than ``min_words``."""
+    k = max(1, max_n - 1)
     b = seg_words.where(F.col("nw") >= 1).select(
         *REC,
         "line_no",
         "line_block",
         "nw",
-        F.slice("words", 1, k).alias("head"),
+        F.slice("words", 1, max(k, min_words - 1)).alias("head"),
         F.slice("words", -F.least(F.col("nw"), F.lit(k)), k).alias("tail"),
     )
     return running_offsets(
@@ -163,17 +164,14 @@ def gram_counts(
         F.explode(grams_within(F.col("words"), max_n)).alias("g")
     ).select("g.ngram", "g.n")
     parts = [inner]
-    if max_n >= 2 or min_words <= 1:
-        # The boundary table feeds several joins; it is stored once.
-        bnd = stored(boundary(sw, max_n))
-        if max_n >= 2:
-            parts.append(_crossing(bnd, max_n).select("ngram", "n"))
-        # Segments with fewer words than the inner path takes: their in-segment
-        # grams count when the whole record is long enough.
-        short = bnd.where(
-            (F.col("nw") < max(2, min_words)) & (F.col("total") >= min_words)
-        ).select(F.explode(grams_within(F.col("head"), max_n)).alias("g"))
-        parts.append(short.select("g.ngram", "g.n"))
+    # The boundary table feeds several joins; it is stored once.
+    bnd = stored(boundary(sw, max_n, min_words)).where(F.col("total") >= min_words)
+    if max_n >= 2:
+        parts.append(_crossing(bnd, max_n).select("ngram", "n"))
+    # Segments with fewer words than the inner path takes: their in-segment
+    # grams count when the whole record is long enough.
+    short = bnd.where(F.col("nw") < max(2, min_words)).select(F.explode(grams_within(F.col("head"), max_n)).alias("g"))
+    parts.append(short.select("g.ngram", "g.n"))
     allg = parts[0]
     for p in parts[1:]:
         allg = allg.unionByName(p)

@@ -99,10 +99,10 @@ def delimited_records(lines: DataFrame, delimiter: str) -> DataFrame:
     occurrence of the literal ``delimiter``, which is removed.
 
     Pieces are kept exactly, line feeds included; an empty final piece after a
-    trailing delimiter gives no row, other empty pieces are kept.
+    trailing delimiter gives no row, other empty pieces are kept; a file without the delimiter is one record.
     """
     recs = _assemble(line_segments(lines, delimiter=delimiter))
-    trailing_empty = (F.col("record_no") == F.col("n_records")) & (F.col("text") == "")
+    trailing_empty = (F.col("record_no") == F.col("n_records")) & (F.col("n_records") > 1) & (F.col("text") == "")
     return recs.where(~trailing_empty).select(
         "file_name", F.col("record_no").cast("int").alias("record_no"), "text"
     )

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,29 +40,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet rows under ``path``, or none when nothing was ever written there.
+    Any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def save_and_reload(df: DataFrame, path: str) -> DataFrame:

@@ -82,7 +82,7 @@ def delimited_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DELIMITED_RECORDS_SQL = _RECORDS + """
-SELECT file_name, record_no, text FROM recs WHERE NOT (record_no = n AND text = '')
+SELECT file_name, record_no, text FROM recs WHERE NOT (record_no = n AND n > 1 AND text = '')
 """
 
 
