@@ -55,3 +55,5 @@ def test_groups(spark):
     assert {r.doc_id: r.group_id for r in got} == expected and len(got) == len(docs)
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
     assert near_duplicates(table.limit(0)).count() == 0
+    pieces = near_duplicates(table, crowd=16).collect()
+    assert {r.doc_id: r.group_id for r in pieces} == expected

@@ -2,9 +2,10 @@
 
 Texts with equal words form one class.  The DartMinHash signature of each class is cut
 into bands, and classes that agree on a whole band meet in a bucket.  Pairs are never
-listed: in each round every member of a bucket is compared with one of them, the
-bucket's hub, unless both already carry the same label.  Similar ones take over the
-smaller label.  Rounds change the hubs and go on until one finds nothing new.
+listed: signatures estimate how similar the members of a bucket are, and only the
+strongest links that hold them together, fewer than there are members, are compared
+by their shingles.  Buckets with a crowd are cut up, first by more of the signature,
+then at random and differently in each band, so that no task gets a large one.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from weft.llm.storage import saved
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
+CROWD = 1024  # bucket members that are compared in one piece
+LIKELY = 0.12  # how far an estimate may stay below the similarity asked for: three deviations
 
 
 def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +38,8 @@ def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``(doc_id, words_hash, bands)`` for every text that has words."""
+    """``(doc_id, words_hash, bands, marks)`` for every text that has words: the hashes
+    of whole bands, and one byte for each coordinate of the signature."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -45,6 +49,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 kept = signatures(*_elements(words), end - row, BANDS * ROWS)
                 bands = mix((kept * factors).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
                 some = np.flatnonzero(np.diff(words.first))
+                marks = (mix(kept[some]) >> np.uint64(56)).astype(np.uint8)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(row, end - row).take(pa.array(some)),
@@ -52,11 +57,12 @@ def sketches(docs: DataFrame) -> DataFrame:
                         "bands": pa.ListArray.from_arrays(
                             pa.array(np.arange(len(some) + 1) * BANDS, pa.int32()), pa.array(bands[some].ravel())
                         ),
+                        "marks": pa.array([row.tobytes() for row in marks], pa.binary()),
                     }
                 )
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        sketch, "doc_id long, words_hash long, bands array<long>"
+        sketch, "doc_id long, words_hash long, bands array<long>, marks binary"
     )
 
 
@@ -79,6 +85,34 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
+def _strongest_links(least: float):
+    """For each row's ``members`` the links of a spanning forest with the highest
+    estimated similarities, none of them below ``least``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((0, 2), np.int64)]
+            for members in batch.column("members"):
+                ids = members.values.field("id").to_numpy()
+                marks = np.frombuffer(b"".join(members.values.field("marks").to_pylist()), np.uint8)
+                marks = marks.reshape(len(ids), -1)
+                # Grows a tree from the first member: the nearest one outside joins next.
+                outside = np.arange(1, len(ids))
+                nearest, best, last = np.zeros(len(ids), np.int64), np.full(len(ids), -1.0), 0
+                while len(outside):
+                    alike = (marks[outside] == marks[last]).mean(axis=1)
+                    closer = alike > best[outside]
+                    best[outside[closer]], nearest[outside[closer]] = alike[closer], last
+                    at = best[outside].argmax()
+                    last, outside = outside[at], np.delete(outside, at)
+                strong = np.flatnonzero(best >= least)
+                found.append(np.sort(np.stack([ids[strong], ids[nearest[strong]]], axis=1), axis=1))
+            a, b = np.concatenate(found).T
+            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+
+    return link
+
+
 def _similar(least: float):
     """Keeps the pairs ``(a, b)`` whose sets have at least this Jaccard similarity."""
 
@@ -94,12 +128,12 @@ def _similar(least: float):
                     common = np.count_nonzero(both[1:] == both[:-1])
                     if common >= least * (len(both) - common):
                         found.append(i)
-            yield batch.select(["a", "b", "label"]).take(pa.array(found, pa.int64()))
+            yield batch.select(["a", "b"]).take(pa.array(found, pa.int64()))
 
     return keep
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) -> DataFrame:
     """Groups documents (``doc_id, text``) that are at least ``least`` similar.
 
     Returns ``(doc_id, group_id, kept)`` for every document id: ``group_id`` is the smallest
@@ -110,40 +144,37 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     count as one document, in the first of its rows' groups.
     """
     found = saved(sketches(docs), "sketches")
-    classes = found.groupBy("words_hash").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
-    members = classes.select("id", F.posexplode("bands").alias("band", "key"))
-    crowded = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(crowded.drop("n"), ["band", "key"]), "buckets")
-    some = members.select(F.col("id").alias("doc_id")).distinct()
+    classes = found.groupBy("words_hash").agg(F.min(F.struct("doc_id", "bands", "marks")).alias("c"))
+    classes = saved(classes.select("words_hash", F.col("c.doc_id").alias("id"), "c.bands", "c.marks"), "classes")
+    # The start of the next band tells members of a crowded bucket apart.
+    finer = F.expr(f"substring(marks, (band + 1) % {BANDS} * {ROWS} + 1, 3)")
+    members = classes.select("id", "marks", F.posexplode("bands").alias("band", "key")).select(
+        "id", "band", "key", finer.alias("finer")
+    )
+    cells = members.groupBy("band", "key", "finer").agg(F.count("*").alias("n"))
+    buckets = cells.groupBy("band", "key").agg(F.sum("n").alias("size")).where("size > 1")
+    pieces = cells.join(buckets, ["band", "key"]).where(f"size <= {crowd} or n > 1")
+    part = F.when(F.col("size") > crowd, F.struct("finer", F.expr(f"pmod(xxhash64(id, band), ceil(n / {crowd}))").alias("slice")))
+    links = saved(
+        members.join(pieces, ["band", "key", "finer"])
+        .select("id", "band", "key", part.alias("part"))
+        .join(classes.select("id", "marks"), "id")
+        .groupBy("band", "key", "part")
+        .agg(F.collect_list(F.struct("id", "marks")).alias("members"))
+        .select("members")
+        .mapInArrow(_strongest_links(least - LIKELY), "a long, b long")
+        .distinct(),
+        "likely",
+    )
+    some = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = saved(shingle_sets(docs.join(some, "doc_id").dropDuplicates(["doc_id"])), "shingles")
-
-    links = None
-    labels = members.select("id", F.col("id").alias("label")).distinct()
-    turn = 0
-    while True:
-        placed = members.join(labels, "id")
-        # The same order in all buckets: few different hubs for each member.
-        hub = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "label"))
-        hubs = placed.groupBy("band", "key").agg(hub.alias("hub"), F.min("label").alias("low"), F.max("label").alias("high"))
-        new = saved(
-            placed.join(hubs.where("low <> high"), ["band", "key"])
-            .where("label <> hub.label")
-            .select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.least("label", "hub.label").alias("label"))
-            .distinct()
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "label", "left", "right")
-            .mapInArrow(_similar(least), "a long, b long, label long"),
-            "similar",
-        )
-        if new.isEmpty():
-            break
-        turn += 1
-        links = new if links is None else links.unionByName(new)
-        smaller = new.select(F.col("a").alias("id"), "label").unionByName(new.select(F.col("b").alias("id"), "label"))
-        labels = saved(labels.unionByName(smaller).groupBy("id").agg(F.min("label").alias("label")), "labels")
-    grouped = labels.where("false") if links is None else components(links)
-    grouped = grouped.toDF("id", "group")
+    similar = (
+        links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("a", "b", "left", "right")
+        .mapInArrow(_similar(least), "a long, b long")
+    )
+    grouped = components(similar).toDF("id", "group")
     groups = (
         found.join(classes.select("words_hash", "id"), "words_hash")
         .join(grouped, "id", "left")
