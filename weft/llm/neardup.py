@@ -25,6 +25,7 @@ from weft.llm.storage import saved
 SHINGLE = 5
 BANDS, ROWS = 20, 5
 CROWD = 1024  # bucket members that are compared in one piece
+BLOCKS = 1 << 17  # 64-bit blocks of the filter that keeps other texts out of the shuffle
 LIKELY = 0.12  # how far an estimate may stay below the similarity asked for: three deviations
 
 
@@ -133,6 +134,19 @@ def _similar(least: float):
     return keep
 
 
+def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each of ``ids``.
+
+    A bit table of these ids, which never has more than ``BLOCKS`` rows, drops most other
+    documents before their texts are shuffled; the join settles the rest.
+    """
+    block = F.expr(f"pmod(xxhash64(doc_id), {BLOCKS})").alias("block")
+    bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    bits = ids.select(block, bit.alias("bit")).groupBy("block").agg(F.bit_or("bit").alias("bits"))
+    likely = docs.select("doc_id", "text", block).join(F.broadcast(bits), "block").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) -> DataFrame:
     """Groups documents (``doc_id, text``) that are at least ``least`` similar.
 
@@ -167,7 +181,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) ->
         "likely",
     )
     some = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(shingle_sets(docs.join(some, "doc_id").dropDuplicates(["doc_id"])), "shingles")
+    sets = saved(shingle_sets(_rows_of(docs, some)), "shingles")
     similar = (
         links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
