@@ -133,3 +133,24 @@ WHOLE_DOCUMENTS_SQL = _LINES + """
 SELECT file_name, string_agg(line, chr(10) ORDER BY line_no) AS text, CAST(count(*) AS BIGINT) AS n_lines
 FROM lines GROUP BY file_name
 """
+
+
+def inverted_index_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files that hold all words of each typed query, best match first."""
+    tf = text.term_frequencies(lines_of(spark, tables_dir))
+    return text.search_index(tf, read_table(spark, tables_dir, "typed_queries"))
+
+
+# A capital sigma that ends a word becomes the final form, which DuckDB's lower() leaves out.
+INVERTED_INDEX_LOOKUP_SQL = _TF + """,
+asked AS (
+  SELECT DISTINCT list_sort(list_distinct(regexp_extract_all(
+    lower(regexp_replace(typed, '(\\p{L})Σ(\\P{L}|$)', '\\1ς\\2', 'g')), '[^ \\t\\r\\n]+'))) AS words
+  FROM typed_queries WHERE typed IS NOT NULL),
+terms AS (SELECT array_to_string(words, ' ') AS query, len(words) AS n, unnest(words) AS term FROM asked),
+hits AS (
+  SELECT query, doc_id, CAST(sum(tf) AS BIGINT) AS score FROM terms JOIN tf USING (term)
+  GROUP BY query, n, doc_id HAVING count(*) = n)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id) AS INTEGER) AS pos, doc_id, score
+FROM hits
+"""
