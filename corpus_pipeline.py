@@ -30,7 +30,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the near copies of one with a smaller id."""
+    """Documents without the near copies of one with a smaller id.
+
+    Of rows that repeat a document id, or a text without an id, one is kept: the next
+    stage would take them for copies of each other and cut all of their text.
+    """
+    same = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.coalesce("text", F.lit("")), 256)))
+    marked = docs.withColumn("same", same)
+    repeated = saved(marked.groupBy("same").agg(F.count("*").alias("n")).where("n > 1").select("same"), "repeated-rows")
+    first = F.min(F.struct("text", *(c for c in docs.columns if c != "text"))).alias("row")
+    one_each = marked.join(repeated, "same", "left_semi").groupBy("same").agg(first).select("row.*")
+    docs = marked.join(repeated, "same", "left_anti").select(docs.columns).unionByName(one_each)
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

@@ -14,7 +14,9 @@ def test_stages(spark, tmp_dir):
         1: copied, 2: copied + " end", 3: None, 4: "123 --", 5: say(50) + " " + item + " " + say(50),
         6: say(60) + " " + passage + " é", 7: say(70) + " " + passage, 8: say(3000), 9: say(5),
     }
-    docs = spark.createDataFrame([(i, t, "x", "made up", 0) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = [(i, t, "x", "made up", 0) for i, t in texts.items()]
+    # The row of the longest text was delivered twice.
+    docs = spark.createDataFrame([*rows, rows[-2]], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_dir}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
     left = [{1, 2, 5, 6, 7, 8, 9}, {1, 5, 6, 7, 8, 9}, {1, 5, 6, 7, 8, 9}, {1, 6, 7, 8, 9}]
