@@ -57,3 +57,36 @@ def test_groups(spark):
     assert near_duplicates(table.limit(0)).count() == 0
     pieces = near_duplicates(table, crowd=16).collect()
     assert {r.doc_id: r.group_id for r in pieces} == expected
+
+
+def exact_groups(docs, least=0.8):
+    """The smallest id reachable over similar pairs, by comparing all
+    of them; no text repeats a shingle."""
+    grams = {i: set(zip(*(t.split()[k:] for k in range(5)))) for i, t in docs}
+    root = {i: i for i in grams}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a in grams:
+        for b in grams:
+            if a < b and len(grams[a] & grams[b]) >= least * len(grams[a] | grams[b]):
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    return {i: top(i) for i in grams}
+
+
+def test_pairs_within_a_crowd_that_shares_a_template(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    template, docs = [word() for _ in range(240)], []
+    for _ in range(300):
+        own = [word() for _ in range(50)]
+        docs.append((len(docs), " ".join(template + own)))
+        if len(docs) % 4 == 0:
+            docs.append((len(docs), " ".join(template + own[:20] + [word() for _ in range(30)])))
+    want = exact_groups(docs)
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), crowd=16).collect()
+    assert 100 < len(set(want.values())) < len(docs) and {r.doc_id: r.group_id for r in got} == want

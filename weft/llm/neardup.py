@@ -1,11 +1,16 @@
 """Near-duplicate documents by weighted Jaccard similarity of their five-word shingles.
 
 Texts with equal words form one class.  The DartMinHash signature of each class is cut
-into bands, and classes that agree on a whole band meet in a bucket.  Pairs are never
-listed: signatures estimate how similar the members of a bucket are, and only the
-strongest links that hold them together, fewer than there are members, are compared
-by their shingles.  Buckets with a crowd are cut up, first by more of the signature,
-then at random and differently in each band, so that no task gets a large one.
+into bands, and classes that agree on a whole band meet in a bucket.  Signatures estimate
+how similar the members of a bucket are, and the strongest links that hold them
+together, fewer than there are members, are compared by their shingles first.
+
+Buckets with a crowd are cut up at random for this, so that no task gets a large one.
+That joins most copies; what is still apart is settled after it.  If one part holds
+nearly all of a crowd, the others are compared with every piece of it.  In other crowds of
+up to ``SLICES`` pieces, each piece is compared with each other one.  A larger
+bucket is split by further bands, so many that a similar pair meets as surely as
+before; this goes on until no crowd of separate texts is left.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 20, 5
 CROWD = 1024  # bucket members that are compared in one piece
 BLOCKS = 1 << 17  # 64-bit blocks of the filter that keeps other texts out of the shuffle
+SLICES = 16  # pieces of a crowded bucket that are all compared with each other
+FINER = 12  # bands that split a crowded bucket again
 LIKELY = 0.12  # how far an estimate may stay below the similarity asked for: three deviations
 
 
@@ -67,6 +74,28 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
+def finer_bands(docs: DataFrame, depth: int) -> DataFrame:
+    """``(id, finer)``: hashes of ``FINER`` bands from a signature of its own at each depth.
+
+    Two texts that are 0.8 similar and share a bucket meet again in one of these with a
+    probability of 0.99, which leaves the chance to meet in any bucket as it was.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = mix(np.arange(1, FINER * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        for batch in batches:
+            for row, end, data, offsets in text_chunks(batch, "text"):
+                texts, elements = _elements(Words(data, offsets, ALNUM_WORDS))
+                kept = signatures(texts, mix(elements + np.uint64(depth)), end - row, FINER * ROWS)
+                bands = mix((kept * factors).reshape(-1, FINER, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
+                first = pa.array(np.arange(end - row + 1) * FINER, pa.int32())
+                yield pa.record_batch(
+                    {"id": batch.column("doc_id").slice(row, end - row), "finer": pa.ListArray.from_arrays(first, pa.array(bands.ravel()))}
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(sketch, "id long, finer array<long>")
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``(doc_id, shingles)``: the sorted hashes of each text's unit elements."""
 
@@ -114,24 +143,44 @@ def _strongest_links(least: float):
     return link
 
 
+def _links_between_parts(least: float):
+    """For each row's ``members`` all pairs from different parts whose estimated
+    similarity is not below ``least``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                ids, part = (members.values.field(c).to_numpy() for c in ("id", "part"))
+                marks = np.frombuffer(b"".join(members.values.field("marks").to_pylist()), np.uint8)
+                marks = marks.reshape(len(ids), -1)
+                found = [np.empty((0, 2), np.int64)]
+                for i in range(len(ids) - 1):
+                    other = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
+                    other = other[(marks[other] == marks[i]).mean(axis=1) >= least]
+                    found.append(np.stack([np.full(len(other), ids[i]), ids[other]], axis=1))
+                a, b = np.sort(np.concatenate(found), axis=1).T
+                yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+
+    return link
+
+
 def _similar(least: float):
-    """Keeps the pairs ``(a, b)`` whose sets have at least this Jaccard similarity."""
+    """Tells for the pairs ``(a, b)`` if their sets have at least this Jaccard similarity."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column("left"), batch.column("right")
-            found = []
+            alike = np.zeros(len(batch), bool)
             for i in range(len(batch)):
                 x, y = (c[i].values.to_numpy() for c in (left, right))
                 if min(len(x), len(y)) >= least * max(len(x), len(y)):
                     both = np.concatenate([x, y])
                     both.sort(kind="stable")
                     common = np.count_nonzero(both[1:] == both[:-1])
-                    if common >= least * (len(both) - common):
-                        found.append(i)
-            yield batch.select(["a", "b"]).take(pa.array(found, pa.int64()))
+                    alike[i] = common >= least * (len(both) - common)
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike)})
 
-    return keep
+    return judge
 
 
 def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -147,6 +196,71 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"])
 
 
+def _judged(docs: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """``(a, b, alike)`` for all ``links``, by the shingles of both texts."""
+    some = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = saved(shingle_sets(_rows_of(docs, some)), "shingles")
+    pairs = (
+        links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("a", "b", "left", "right")
+    )
+    return saved(pairs.mapInArrow(_similar(least), "a long, b long, alike boolean"), "judged")
+
+
+def _with_new(docs: DataFrame, judged: DataFrame | None, links: DataFrame, least: float) -> DataFrame:
+    """``judged`` with those of ``links`` that it lacks."""
+    links = links.distinct()
+    if judged is None:
+        return _judged(docs, saved(links, "likely"), least)
+    links = saved(links.join(judged, ["a", "b"], "left_anti"), "likely")
+    return judged if links.isEmpty() else judged.unionByName(_judged(docs, links, least))
+
+
+def _meetings(keys: DataFrame, crowd: int) -> DataFrame:
+    """``(key, slice, id)`` for the members of all buckets with more than one.
+
+    Buckets of more than ``crowd`` are dealt out at random over slices from 0, others
+    are whole and have slice -1.  There are few crowded ones, so each task knows them.
+    """
+    crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    piece = F.coalesce(F.expr(f"pmod(xxhash64(id, key), ceil(n / {crowd}))"), F.lit(-1)).alias("slice")
+    pieces = keys.join(F.broadcast(crowded), "key", "left").groupBy("key", piece).agg(F.collect_list("id").alias("ids"))
+    return saved(pieces.where("slice >= 0 or size(ids) > 1").select("key", "slice", F.explode("ids").alias("id")), "meetings")
+
+
+def _members(placed: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ``members`` of each piece of a bucket with their marks."""
+    return (
+        placed.join(marks, "id")
+        .groupBy("key", "slice")
+        .agg(F.collect_list(F.struct("id", "part", "marks")).alias("members"))
+        .select("members")
+    )
+
+
+def _still_apart(placed: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Where members (``key, slice, id, part``) of different parts can still be compared.
+
+    Returns pieces in the same form, and ``(key, id)`` of crowds of separate texts, which
+    must be split.
+    """
+    sizes = placed.where("slice >= 0").groupBy("key", "part").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("size"))
+    sizes = saved(sizes.select("key", F.col("main.part").alias("main"), "main.n", (F.col("size") - F.col("main.n")).alias("others")), "crowds")
+    crowds = placed.where("slice >= 0").join(F.broadcast(sizes.where("others > 0")), "key")
+    few, large = F.col("others") <= crowd, F.col("n") + F.col("others") > SLICES * crowd
+    slices = F.when(few, F.expr(f"ceil(n / {crowd})")).otherwise(F.expr(f"ceil((n + others) / {crowd})"))
+    own, every = F.pmod(F.xxhash64("id", "key"), slices), F.sequence(F.lit(0).cast("long"), slices - 1)
+    where = (
+        F.when(few & (F.col("part") == F.col("main")), F.array(own))
+        .when(few, every)
+        .otherwise(F.transform(every, lambda other: F.least(own, other) * slices + F.greatest(own, other)))
+    )
+    pieces = crowds.where(few | ~large).select("key", F.explode(where).alias("slice"), "id", "part")
+    return pieces, crowds.where(~few & large).select("key", "id")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) -> DataFrame:
     """Groups documents (``doc_id, text``) that are at least ``least`` similar.
 
@@ -160,35 +274,26 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) ->
     found = saved(sketches(docs), "sketches")
     classes = found.groupBy("words_hash").agg(F.min(F.struct("doc_id", "bands", "marks")).alias("c"))
     classes = saved(classes.select("words_hash", F.col("c.doc_id").alias("id"), "c.bands", "c.marks"), "classes")
-    # The start of the next band tells members of a crowded bucket apart.
-    finer = F.expr(f"substring(marks, (band + 1) % {BANDS} * {ROWS} + 1, 3)")
-    members = classes.select("id", "marks", F.posexplode("bands").alias("band", "key")).select(
-        "id", "band", "key", finer.alias("finer")
-    )
-    cells = members.groupBy("band", "key", "finer").agg(F.count("*").alias("n"))
-    buckets = cells.groupBy("band", "key").agg(F.sum("n").alias("size")).where("size > 1")
-    pieces = cells.join(buckets, ["band", "key"]).where(f"size <= {crowd} or n > 1")
-    part = F.when(F.col("size") > crowd, F.struct("finer", F.expr(f"pmod(xxhash64(id, band), ceil(n / {crowd}))").alias("slice")))
-    links = saved(
-        members.join(pieces, ["band", "key", "finer"])
-        .select("id", "band", "key", part.alias("part"))
-        .join(classes.select("id", "marks"), "id")
-        .groupBy("band", "key", "part")
-        .agg(F.collect_list(F.struct("id", "marks")).alias("members"))
-        .select("members")
-        .mapInArrow(_strongest_links(least - LIKELY), "a long, b long")
-        .distinct(),
-        "likely",
-    )
-    some = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(shingle_sets(_rows_of(docs, some)), "shingles")
-    similar = (
-        links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", "left", "right")
-        .mapInArrow(_similar(least), "a long, b long")
-    )
-    grouped = components(similar).toDF("id", "group")
+    marks = classes.select("id", "marks")
+    keys = classes.select("id", F.explode("bands").alias("key"))
+    judged, depth = None, 0
+    while True:
+        met = _meetings(keys, crowd)
+        links = _members(met.withColumn("part", F.col("id")), marks).mapInArrow(_strongest_links(least - LIKELY), "a long, b long")
+        judged = _with_new(docs, judged, links, least)
+        grouped = components(judged.where("alike").select("a", "b")).toDF("id", "part")
+        placed = met.join(grouped, "id", "left").withColumn("part", F.coalesce("part", "id"))
+        pieces, crowds = _still_apart(placed, crowd)
+        links = _members(pieces, marks).mapInArrow(_links_between_parts(least - LIKELY), "a long, b long")
+        judged = _with_new(docs, judged, links, least)
+        crowds = saved(crowds, "crowded")
+        if crowds.isEmpty():
+            break
+        depth += 1
+        finer = finer_bands(_rows_of(docs, crowds.select(F.col("id").alias("doc_id")).distinct()), depth)
+        split = crowds.join(finer, "id").select("id", "key", F.posexplode("finer").alias("band", "part"))
+        keys = saved(split.select("id", F.xxhash64("key", "band", "part").alias("key")), "finer-keys")
+    grouped = components(judged.where("alike").select("a", "b")).toDF("id", "group")
     groups = (
         found.join(classes.select("words_hash", "id"), "words_hash")
         .join(grouped, "id", "left")
