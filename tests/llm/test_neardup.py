@@ -90,3 +90,18 @@ def test_pairs_within_a_crowd_that_shares_a_template(spark):
     want = exact_groups(docs)
     got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), crowd=16).collect()
     assert 100 < len(set(want.values())) < len(docs) and {r.doc_id: r.group_id for r in got} == want
+
+
+def test_another_link_is_tried_where_the_likeliest_fails(spark):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    docs = []
+    for _ in range(12):
+        # The second text is just similar enough to the first, its copies are not.
+        first = [word() for _ in range(200)]
+        second = [word() if i in (20, 40, 60, 80) else w for i, w in enumerate(first)]
+        copies = [[word() if i == 100 + 5 * c else w for i, w in enumerate(second)] for c in range(15)]
+        docs += [(len(docs) + i, " ".join(text)) for i, text in enumerate([first, second, *copies])]
+    want = exact_groups(docs)
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(set(want.values())) == 12 and {r.doc_id: r.group_id for r in got} == want

@@ -258,6 +258,10 @@ def _still_apart(placed: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.transform(every, lambda other: F.least(own, other) * slices + F.greatest(own, other)))
     )
     pieces = crowds.where(few | ~large).select("key", F.explode(where).alias("slice"), "id", "part")
+    whole = placed.where("slice < 0").groupBy("key", "slice").agg(
+        F.collect_list(F.struct("id", "part")).alias("members"), F.min("part").alias("low"), F.max("part").alias("high")
+    )
+    pieces = pieces.unionByName(whole.where("low < high").select("key", "slice", F.inline("members")))
     return pieces, crowds.where(~few & large).select("key", "id")
 
 
