@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from weft.llm.repeats import LENGTH, without_repeats
+import pyarrow as pa
+
+from weft.llm.repeats import LENGTH, _repeated, _runs, without_repeats
 from weft.llm.suffixmerge import common_prefix, decode, front_code, merge
 
 
@@ -56,3 +58,14 @@ def test_matches_direct_search(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_strings_one_byte_before_their_anchors():
+    # The byte before each anchor equals the text's place in the sorted order.
+    texts = [chr(i) + f"{i:03}" + "x" * LENGTH for i in range(127)]
+    places = [[{"anchor": 1, "low": 0, "high": 1, "part": 0, "alone": True}]] * len(texts)
+    batch = pa.record_batch({"row": list(range(len(texts))), "text": texts, "places": places})
+    assert len(_repeated(pa.Table.from_batches(_runs([batch])))) == 0
+    twice = pa.record_batch({"row": [0, 1, 2], "text": [texts[5], texts[5], texts[6]], "places": places[:3]})
+    found = _repeated(pa.Table.from_batches(_runs([twice]))).to_pylist()
+    assert sorted({r["row"] for r in found}) == [0, 1]

@@ -138,7 +138,7 @@ def _repeated(part: pa.Table) -> pa.Table:
             left_hash = mix(left_hash + lefts[:, back - 1] + np.uint64(1))
         there = np.flatnonzero((back >= nearest) & (back <= farthest))
         same_after = np.cumsum(shared < LENGTH - back)[there].astype(np.uint64)
-        _, which, n = np.unique(mix(left_hash[there] ^ mix(same_after)), return_inverse=True, return_counts=True)
+        _, which, n = np.unique(mix(left_hash[there]) + same_after, return_inverse=True, return_counts=True)
         found[there, back] = n[which] > 1
     found &= alone[:, None]
     edges = np.diff(np.pad(found, ((0, 0), (1, 0))).astype(np.int8), axis=1)
