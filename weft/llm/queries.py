@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.decontaminate import contamination
+from weft.llm.htmltext import extract_text
 from weft.llm.language import Classifier, identify
 from weft.llm.licenses import license_labels
 from weft.llm.lmscore import score_documents
 from weft.llm.neardup import near_duplicates
+from weft.llm.negatives import hard_negatives
 from weft.llm.packing import packed_documents
 from weft.llm.repeats import without_repeats
 from weft.llm.tokencounts import line_token_counts
 from weft.llm.urlfilter import judge_urls
 from weft.llm.vectors import near_equal_vectors
+from weft.llm.whitening import whiten
 from weft.sources.tables import read_table
 
 # Host, path and verdict of the listed URLs.
@@ -110,3 +113,21 @@ def near_equal_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens in each line of each document."""
     return line_token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the four leading principal components, at unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, a seventh of all labels being moved on
+    by one so that some near neighbours differ in label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
