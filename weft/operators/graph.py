@@ -268,6 +268,20 @@ def id_range_subgraph(links: DataFrame, center: int, radius: int = 1000) -> Data
     return links.where(F.col("source").between(lo, hi) | F.col("target").between(lo, hi))
 
 
+def node_link_document(links: DataFrame, groups: int = 3) -> DataFrame:
+    """One row ``(nodes, links)`` holding all of ``links`` (``source, target, value``).
+
+    ``links`` keeps repeats and is ordered by source, then target; ``nodes`` has each
+    endpoint once, ``(id, group)`` with ``group = id mod groups``, ordered by id.  The row
+    grows with the links, so cut out the part of the graph to show first
+    (``id_range_subgraph``).  Without links, both lists are empty.
+    """
+    every = F.sort_array(F.collect_list(F.struct("source", "target", "value")))
+    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("links", lambda e: F.array(e["source"], e["target"])))))
+    node = lambda i: F.struct(i.alias("id"), F.pmod(i, F.lit(groups)).cast("int").alias("group"))
+    return links.agg(every.alias("links")).select(F.transform(ids, node).alias("nodes"), "links")
+
+
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     """``(pos, node, rank)``: the ``k`` highest ranks, ties by ascending node."""
     from pyspark.sql import Window

@@ -178,6 +178,16 @@ def gram_counts(
     return allg.groupBy("ngram", "n").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def gram_totals(segments: DataFrame, max_n: int = 5, min_words: int = 2) -> DataFrame:
+    """``(file_name, n_ngrams)``: how many grams each file's records hold, repeats included.
+
+    A record of ``w`` words has ``w - n + 1`` grams of ``n`` words, so no gram is made.
+    """
+    records = segment_words(segments).groupBy(*REC).agg(F.sum("nw").alias("w")).where(F.col("w") >= min_words)
+    grams = sum(F.greatest(F.lit(0), F.col("w") - n + 1) for n in range(1, max_n + 1))
+    return records.groupBy("file_name").agg(F.sum(grams).cast("long").alias("n_ngrams"))
+
+
 def record_ngrams(segments: DataFrame, max_n: int = 5, min_words: int = 2) -> DataFrame:
     """One row per gram occurrence: ``(file_name, record_no, start, n, ngram)``,
     ``start`` the 1-based word position in the record."""

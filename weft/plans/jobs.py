@@ -4,7 +4,7 @@ never overwritten."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weft.operators import text
 from weft.sources.sinks import write_keyed
@@ -180,3 +180,94 @@ def recommender_job(ratings: DataFrame, out_dir: str) -> DataFrame:
     return back.select(
         F.col("user_id").cast("long"), F.col("item_id").cast("long"), F.col("score").cast("double")
     )
+
+
+def text_folder_job(spark: SparkSession, in_dir: str, out_dir: str, name_column: str | None = None) -> DataFrame:
+    """Word count, inverted index and gram count of one folder of text files.
+
+    Writes under ``out_dir``: ``words`` (``word TAB count``), ``index`` (``term TAB
+    file->file``) and ``grams`` (``gram TAB count``, 1 to 5 words).  Returns each file's
+    totals ``(file_name, n_words, n_terms, n_ngrams)``: tokens, distinct lower-cased
+    tokens and gram occurrences.  Files without words have zeros.  ``name_column`` is as
+    in ``weft.sources.files.read_corpus``.
+    """
+    from pyspark.sql import functions as F
+
+    from weft.functions.text import RECORD_DELIMITER
+    from weft.operators.ngrams import gram_totals
+    from weft.operators.records import line_segments
+    from weft.plans.storage import stored
+    from weft.sources.files import read_corpus
+
+    lines = read_corpus(spark, in_dir, name_column)
+    word_count_job(lines, f"{out_dir}/words")
+    tf = stored(text.term_frequencies(lines))
+    write_keyed(text.postings_text(text.inverted_index(tf)), f"{out_dir}/index", ["term"], ["postings"])
+    segments = line_segments(lines, delimiter=RECORD_DELIMITER)
+    ngram_count_job(segments, f"{out_dir}/grams")
+    files = lines.select("file_name").distinct()
+    terms = tf.groupBy(F.col("doc_id").alias("file_name")).agg(F.sum("tf").alias("n_words"), F.count("*").alias("n_terms"))
+    totals = files.join(terms, "file_name", "left").join(gram_totals(segments), "file_name", "left")
+    return totals.select("file_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_words", "n_terms", "n_ngrams")))
+
+
+def rating_files_job(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
+    """Trains the recommender from a folder of ``user,item,rating`` text.
+
+    Malformed lines are written unchanged to ``<out_dir>/quarantine`` and used nowhere else;
+    with ``strict``, the first one found fails the job instead.  Writes ``weights`` and
+    ``means`` of the valid lines as Parquet.  Returns what was loaded for each title,
+    ``(item_id, n_ratings, mean_rating, n_rejected)``; malformed lines whose title can't be
+    read are counted under a null id.
+    """
+    from pyspark.sql import functions as F
+
+    from weft.operators import recommend as rec
+    from weft.plans.storage import stored
+    from weft.sources.files import read_rating_lines
+
+    lines = stored(read_rating_lines(spark, in_dir))
+    malformed = lines.where(~F.col("valid")).select("line")
+    if strict:
+        first = malformed.first()
+        if first:
+            raise ValueError(f"malformed rating line: {first.line}")
+    malformed.write.mode("errorifexists").text(f"{out_dir}/quarantine")
+    valid = lines.where("valid").select("user_id", "item_id", "rating")
+    rec.item_weights(stored(rec.cooccurrence(valid))).write.parquet(f"{out_dir}/weights")
+    rec.user_means(valid).write.parquet(f"{out_dir}/means")
+    return lines.groupBy("item_id").agg(
+        F.count_if("valid").alias("n_ratings"),
+        F.avg(F.when(F.col("valid"), F.col("rating"))).alias("mean_rating"),
+        F.count_if(~F.col("valid")).alias("n_rejected"),
+    )
+
+
+def page_graph_document_job(
+    spark: SparkSession,
+    links_dir: str,
+    ranks_dir: str,
+    out_dir: str,
+    center: int,
+    radius: int = 1000,
+    iterations: int = 30,
+    beta: float = 0.15,
+) -> DataFrame:
+    """Ranks a link graph and delivers the surroundings of one page for a viewer.
+
+    Reads ``page TAB target,target`` text from ``links_dir`` and starting ranks, ``page TAB
+    rank``, from ``ranks_dir``.  Links with an end within ``radius`` of the id ``center`` are
+    written, with the final ranks of their targets, as one JSON object to
+    ``<out_dir>/document``; every step's ranks are saved under ``<out_dir>/ranks``.
+    Returns the document as read back: one row ``(nodes, links)``.
+    """
+    from weft.operators import graph
+    from weft.sources.files import read_adjacency, read_keyed
+    from weft.sources.sinks import read_graph_document, write_graph_document
+
+    edges = graph.parse_adjacency(read_adjacency(spark, links_dir))
+    start = read_keyed(spark, ranks_dir, ["node"], ["rank"], types={"node": "long", "rank": "double"})
+    ranks = graph.pagerank(graph.transition_matrix(edges), start, iterations, beta, state_dir=f"{out_dir}/ranks")
+    near = graph.id_range_subgraph(edges.toDF("source", "target"), center, radius).toDF("src", "dst")
+    write_graph_document(graph.node_link_document(graph.ranked_links(near, ranks)), f"{out_dir}/document")
+    return read_graph_document(spark, f"{out_dir}/document")
