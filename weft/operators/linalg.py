@@ -1,10 +1,10 @@
 """Sparse matrix products as join, multiply, sum.
 
 Matrices are coordinate cells ``(row, col, value)``; vectors are ``(idx,
-value)``.  No shape is stored or checked; repeated cells each contribute.  The
-join side that holds one row per key (the vector, or a factor's row) is small
-or is buffered per key, and skew on a hot column is split by adaptive
-execution; the sums are partially aggregated before their shuffle.
+value)``.  No shape is stored or checked; repeated cells each contribute.  A
+column that holds a large share of the cells is split over many tasks
+(``weft.plans.skew.salted_join``); the sums are partially aggregated before their
+shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.plans.skew import salted_join
+
 
 def sum_entries(x: DataFrame) -> DataFrame:
     """One entry per index: repeated vector indices are summed."""
@@ -21,8 +23,8 @@ def sum_entries(x: DataFrame) -> DataFrame:
 def matvec_terms(a: DataFrame, x: DataFrame) -> DataFrame:
     """``A[i,j] * x[j]`` for each stored cell: ``(row, col, value)``.  A missing
     ``x[j]`` reads as 0 and the cell's row is still emitted."""
-    xs = sum_entries(x).withColumnRenamed("value", "x")
-    j = a.join(xs, a["col"] == xs["idx"], "left")
+    xs = sum_entries(x).select(F.col("idx").alias("col"), F.col("value").alias("x"))
+    j = salted_join(a, xs, "col", "left")
     return j.select("row", "col", (F.col("value") * F.coalesce(F.col("x"), F.lit(0.0))).alias("value"))
 
 
@@ -38,7 +40,7 @@ def matmul_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     nothing."""
     left = a.select(F.col("row"), F.col("col").alias("k"), F.col("value").alias("av"))
     right = b.select(F.col("row").alias("k"), F.col("col"), F.col("value").alias("bv"))
-    return left.join(right, "k").select("row", "k", "col", (F.col("av") * F.col("bv")).alias("value"))
+    return salted_join(left, right, "k").select("row", "k", "col", (F.col("av") * F.col("bv")).alias("value"))
 
 
 def matmul(a: DataFrame, b: DataFrame) -> DataFrame:

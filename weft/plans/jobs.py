@@ -271,3 +271,34 @@ def page_graph_document_job(
     near = graph.id_range_subgraph(edges.toDF("source", "target"), center, radius).toDF("src", "dst")
     write_graph_document(graph.node_link_document(graph.ranked_links(near, ranks)), f"{out_dir}/document")
     return read_graph_document(spark, f"{out_dir}/document")
+
+
+def recommender_evaluation_job(ratings: DataFrame, out_dir: str) -> DataFrame:
+    """Tests the recommender on ratings held out from it.
+
+    Each user's latest title is held out with all of the user's rows for it; the model is
+    trained on the remaining rows of ``ratings`` ``(user_id, item_id, rating, loaded_at)``.
+    Users without any remaining row are not tested.  Writes each tested user's title, actual
+    rating and predictions to ``out_dir``.  Returns the errors of both predictors, the item
+    weights and the user's mean: ``(predictor, n_tested, rmse, mae)``.
+    """
+    from pyspark.sql import functions as F
+
+    from weft.operators import recommend as rec
+    from weft.plans.storage import save_and_reload, stored
+
+    latest = stored(rec.latest_titles(ratings))
+    held_out = ratings.join(latest, ["user_id", "item_id"]).groupBy("user_id", "item_id").agg(F.avg("rating").alias("actual"))
+    training = stored(ratings.join(latest, ["user_id", "item_id"], "left_anti").select("user_id", "item_id", "rating"))
+    means = stored(rec.user_means(training))
+    weights = stored(rec.item_weights(rec.cooccurrence(training)))
+    tested = save_and_reload(rec.predict_pairs(held_out, rec.rated_titles(training), means, weights), out_dir)
+    both = F.inline(
+        F.array(
+            *(F.struct(F.lit(name).alias("predictor"), (F.col(c) - F.col("actual")).alias("error"))
+              for name, c in (("item_weights", "score"), ("user_mean", "mean_rating")))
+        )
+    )
+    return tested.select(both).groupBy("predictor").agg(
+        F.count("error").alias("n_tested"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg(F.abs("error")).alias("mae")
+    )

@@ -9,6 +9,8 @@ group in its own task, so no task emits more than ``chunk * h`` pairs.
 are defined as a full grid (every user with every title).  Both sides are cut
 into hash blocks and joined on the block pair, so the grid is produced by many
 equal tasks and neither side is broadcast.
+
+``salted_join`` joins two tables when some keys hold a large share of the first one.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 
 SELF_JOIN_CHUNK = 512
 GRID_BLOCK_ROWS = 2048
+HEAVY_KEYS = 1000
+HEAVY_CHUNK = 4096
+MOST_SLICES = 1024
 
 
 def salted_self_join(
@@ -88,28 +93,28 @@ def grid_product(
     return lft.join(rgt, ["_lb", "_rb"]).drop("_lb", "_rb")
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    chunk: int = SELF_JOIN_CHUNK,
-) -> DataFrame:
-    """Inner equi-join on ``key`` that splits heavy keys of ``big``.
+def heavy_keys(df: DataFrame, key: str, chunk: int = HEAVY_CHUNK) -> DataFrame:
+    """``(key, _slices)`` for the keys that hold the most rows of ``df``, each more than
+    ``chunk``, with the number of slices to cut them into.
 
-    A key held by ``h`` rows of ``big`` is cut into ``ceil(h / chunk)`` salted
-    slices by a hash of the row; the rows of ``small`` with that key are
-    repeated once per slice.  Each task then pairs at most ``chunk`` rows of
-    ``big`` with the key's rows of ``small``, however many rows the key has.
-    The per-key sizes are one small aggregate row per key.
+    There are never more than ``HEAVY_KEYS``, so the table can always be broadcast; any
+    other key holds less than one row in ``HEAVY_KEYS``.
     """
-    sizes = big.groupBy(key).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_slices")
-    )
-    salt_src = F.xxhash64(*[F.col(c) for c in big.columns])
-    left = big.join(sizes, key).withColumn(
-        "_salt", F.pmod(salt_src, F.col("_slices")).cast("int")
-    ).drop("_slices")
-    right = small.join(sizes, key).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    ).drop("_slices")
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_h")).orderBy(F.desc("_h")).limit(HEAVY_KEYS)
+    slices = F.least(F.ceil(F.col("_h") / F.lit(chunk)), F.lit(MOST_SLICES)).cast("int")
+    return sizes.where((F.col("_h") > chunk) & F.col(key).isNotNull()).select(key, slices.alias("_slices"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", chunk: int = HEAVY_CHUNK) -> DataFrame:
+    """Joins on ``key`` (``how``: inner, left or left_semi) and splits the heavy keys of ``big``.
+
+    Heavy keys are looked up in a small broadcast table before anything is shuffled by
+    ``key``.  Their rows are dealt over slices by a hash of the row, and the rows of ``small``
+    with such a key are repeated once per slice; all other rows join as usual.
+    """
+    heavy = F.broadcast(heavy_keys(big, key, chunk))
+    slices = F.coalesce("_slices", F.lit(1))
+    row = F.xxhash64(*[F.col(c) for c in big.columns])
+    left = big.join(heavy, key, "left").withColumn("_salt", F.pmod(row, slices).cast("int")).drop("_slices")
+    right = small.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
+    return left.join(right, [key, "_salt"], how).drop("_salt")

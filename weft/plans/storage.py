@@ -58,7 +58,7 @@ def save_and_reload(df: DataFrame, path: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read back, so
-    that plans using it several times compute it once."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as Parquet under the session's checkpoint folder and read
+    back, so that plans using it several times compute it once and read only
+    the columns they need."""
+    return save_and_reload(df, new_run_dir(df.sparkSession, "stored"))
