@@ -86,14 +86,39 @@ def autocomplete_lookup_job(
     frequent model rows whose phrase starts with the lower-cased typed text.
     The model is read back from the database ``table`` when ``jdbc_url`` is
     given, else taken from ``model``."""
-    from weft.operators.autocomplete import answer_requests, prefix_answers
+    from weft.operators.autocomplete import look_up, typed_texts
+    from weft.plans.skew import salted_join
     from weft.sources.sinks import read_model_jdbc
 
     if jdbc_url is not None:
         model = read_model_jdbc(requests.sparkSession, jdbc_url, table, properties)
     if model is None:
         raise ValueError("give a model or the database settings to read it from")
-    return answer_requests(requests, prefix_answers(model, limit))
+    typed = typed_texts(requests).select("query_id", "lead")
+    answers = look_up(model, typed.select("lead").distinct(), limit)
+    return salted_join(typed, answers, "lead").select("query_id", "pos", "suggestion", "cnt")
+
+
+def autocomplete_evaluation_job(requests: DataFrame, model: DataFrame, out_dir: str, limit: int = 10) -> DataFrame:
+    """Measures how much typing the suggestions of ``model`` could have saved.
+
+    Writes each session's figures (``weft.operators.autocomplete.session_savings``) to
+    ``<out_dir>/sessions`` and, as one JSON line in ``<out_dir>/report``, the share of sessions
+    with saved characters and the share of all characters saved.  Returns the sessions.
+    """
+    from pyspark.sql import functions as F
+
+    from weft.operators.autocomplete import look_up, session_savings, typed_texts
+    from weft.plans.storage import save_and_reload
+
+    answers = look_up(model, typed_texts(requests).select("lead").distinct(), limit)
+    sessions = save_and_reload(session_savings(requests, answers), f"{out_dir}/sessions")
+    report = sessions.agg(
+        F.avg((F.col("saved_chars") > 0).cast("int")).alias("sessions_with_savings"),
+        F.try_divide(F.sum("saved_chars"), F.sum(F.length("final_text"))).alias("characters_saved"),
+    )
+    report.coalesce(1).write.json(f"{out_dir}/report", ignoreNullFields=False)
+    return sessions
 
 
 def matvec_job(a: DataFrame, x: DataFrame, out_dir: str) -> DataFrame:

@@ -277,3 +277,22 @@ cand AS (SELECT query_id, prefix || ' ' || next_word AS suggestion, cnt,
          FROM reqs JOIN model ON starts_with(prefix, t))
 SELECT query_id, CAST(pos AS INTEGER) AS pos, suggestion, cnt FROM cand WHERE pos <= 10"""
 )
+
+
+def autocomplete_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much typing the suggestions could have saved in each session."""
+    out = new_run_dir(spark, "autocomplete-evaluation")
+    return jobs.autocomplete_evaluation_job(read_table(spark, tables_dir, "typed_queries"), model_from_lines(spark, tables_dir), out)
+
+
+AUTOCOMPLETE_EVALUATION_JOB_SQL = (
+    "WITH answers AS (" + AUTOCOMPLETE_LOOKUP_JOB_SQL + """),
+reqs AS (SELECT session_id, query_id, lower(typed) AS t, typed_at FROM typed_queries WHERE typed IS NOT NULL),
+finals AS (SELECT session_id, t AS final_text FROM reqs
+           QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY typed_at DESC, query_id DESC) = 1),
+judged AS (SELECT session_id, final_text, t, EXISTS (SELECT 1 FROM answers a WHERE a.query_id = r.query_id AND starts_with(a.suggestion, final_text)) AS served
+           FROM reqs r JOIN finals USING (session_id))
+SELECT session_id, final_text, count(*) AS n_requests, count(*) FILTER (served) AS n_served,
+       CAST(greatest(0, coalesce(length(final_text) - min(length(t)) FILTER (served), 0)) AS INTEGER) AS saved_chars
+FROM judged GROUP BY session_id, final_text"""
+)

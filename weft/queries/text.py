@@ -154,3 +154,17 @@ hits AS (
 SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id) AS INTEGER) AS pos, doc_id, score
 FROM hits
 """
+
+
+def document_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 words that are frequent in a corpus file and rare in the others."""
+    return text.document_keywords(text.term_frequencies(lines_of(spark, tables_dir)))
+
+
+DOCUMENT_KEYWORDS_JOB_SQL = _LINES + """,
+toks AS (SELECT file_name AS doc_id, unnest(regexp_extract_all(lower(line), '[^ \\t\\r\\n]+')) AS term FROM lines),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM toks GROUP BY ALL),
+scored AS (SELECT doc_id, term, tf, tf * ln((SELECT count(DISTINCT doc_id) FROM tf) / count(*) OVER (PARTITION BY term)) AS score FROM tf),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 8) DESC, term) AS pos FROM scored)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, term, tf, score FROM ranked WHERE pos <= 10
+"""
