@@ -102,16 +102,18 @@ def user_rating_sums(ratings: DataFrame) -> DataFrame:
 
 
 def run_upserts(
-    running: DataFrame, table_root: str, checkpoint: str, on_batch=None
+    running: DataFrame, table_root: str, checkpoint: str, keys: list[str], on_batch=None
 ) -> None:
     """Runs the streaming aggregate ``running`` over the rows available now,
-    upserting each micro-batch's changed rows into the table at
-    ``table_root``; ``on_batch(changed, batch_id)`` runs after each upsert."""
+    upserting each micro-batch's changed rows by ``keys`` into the table at
+    ``table_root``; ``on_batch(changed, batch_id)`` gets the stored rows after
+    each upsert."""
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        tables.write_batch(changed, table_root, batch_id)
+        tables.compact(changed.sparkSession, table_root, running.schema, keys, batch_id)
+        stored = tables.save_batch(changed, table_root, batch_id)
         if on_batch is not None:
-            on_batch(changed, batch_id)
+            on_batch(stored, batch_id)
 
     q = (
         running.writeStream.outputMode("update")
@@ -135,7 +137,7 @@ def run_word_count(spark: SparkSession, source: str, state_dir: str, max_files:
     """Keeps ``<state_dir>/counts`` current with the lines arriving under
     ``source``; returns the stored counts ``(word, cnt)``."""
     lines = parquet_stream(spark, source, LINE_SCHEMA, max_files)
-    run_upserts(word_counts(lines), f"{state_dir}/counts", f"{state_dir}/checkpoint")
+    run_upserts(word_counts(lines), f"{state_dir}/counts", f"{state_dir}/checkpoint", ["word"])
     return word_count_table(spark, f"{state_dir}/counts")
 
 
@@ -143,7 +145,7 @@ def run_gram_counts(spark: SparkSession, source: str, state_dir: str, max_files:
     """Keeps ``<state_dir>/counts`` of 1- to 5-word grams current; returns
     ``(ngram, n, cnt)``."""
     lines = parquet_stream(spark, source, LINE_SCHEMA, max_files)
-    run_upserts(gram_counts(lines), f"{state_dir}/counts", f"{state_dir}/checkpoint")
+    run_upserts(gram_counts(lines), f"{state_dir}/counts", f"{state_dir}/checkpoint", ["ngram"])
     return gram_count_table(spark, f"{state_dir}/counts").select("ngram", "n", "cnt")
 
 
@@ -162,6 +164,7 @@ def refresh_model(
     current = next_word_counts(gram_count_table(spark, counts_root).where(F.col("cnt") >= threshold))
     affected = current.join(phrases, "prefix", "left_semi")
     rows = top_next_words(affected, k).select("prefix", "next_word", "cnt")
+    tables.compact(spark, model_root, MODEL_SCHEMA, ["prefix", "next_word"], batch_id, groups=True)
     tables.write_batch(rows, model_root, batch_id)
 
 
@@ -187,7 +190,7 @@ def run_autocomplete_model(
     def refresh(changed: DataFrame, batch_id: int) -> None:
         refresh_model(spark, counts_root, model_root, changed, batch_id, threshold, k)
 
-    run_upserts(gram_counts(lines), counts_root, f"{state_dir}/checkpoint", refresh)
+    run_upserts(gram_counts(lines), counts_root, f"{state_dir}/checkpoint", ["ngram"], refresh)
     return model_table(spark, model_root)
 
 
@@ -195,7 +198,7 @@ def run_user_means(spark: SparkSession, source: str, state_dir: str, max_files:
     """Keeps per-user rating sums and counts current with the rating rows
     arriving under ``source``; returns ``(user_id, mean_rating, n_ratings)``."""
     ratings = parquet_stream(spark, source, RATING_SCHEMA, max_files)
-    run_upserts(user_rating_sums(ratings), f"{state_dir}/sums", f"{state_dir}/checkpoint")
+    run_upserts(user_rating_sums(ratings), f"{state_dir}/sums", f"{state_dir}/checkpoint", ["user_id"])
     sums = tables.read_current(spark, f"{state_dir}/sums", USER_MEAN_SCHEMA, ["user_id"])
     return sums.select(
         "user_id", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"), "n_ratings"
