@@ -8,9 +8,13 @@ together, fewer than there are members, are compared by their shingles first.
 Buckets with a crowd are cut up at random for this, so that no task gets a large one.
 That joins most copies; what is still apart is settled after it.  If one part holds
 nearly all of a crowd, the others are compared with every piece of it.  In other crowds of
-up to ``SLICES`` pieces, each piece is compared with each other one.  A larger
-bucket is split by further bands, so many that a similar pair meets as surely as
-before; this goes on until no crowd of separate texts is left.
+up to ``SLICES`` pieces, each piece is compared with each other one.  The shingles of texts
+that may be similar across parts are sent to their piece once, and the task that holds the
+piece compares them and puts out only the links that join two parts: fewer than there
+are texts, however many pairs it refuses.
+
+A larger bucket is split by further bands.  A pair that is just similar enough meets again in
+one of them with a probability of 0.99; this goes on until no crowd of separate texts is left.
 """
 
 from __future__ import annotations
@@ -75,11 +79,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def finer_bands(docs: DataFrame, depth: int) -> DataFrame:
-    """``(id, finer)``: hashes of ``FINER`` bands from a signature of its own at each depth.
-
-    Two texts that are 0.8 similar and share a bucket meet again in one of these with a
-    probability of 0.99, which leaves the chance to meet in any bucket as it was.
-    """
+    """``(id, finer)``: hashes of ``FINER`` bands from a signature of its own at each depth."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, FINER * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -96,23 +96,30 @@ def finer_bands(docs: DataFrame, depth: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "id long, finer array<long>")
 
 
+def _pack(hashes: np.ndarray) -> np.ndarray:
+    """The upper 40 bits of each hash as five bytes."""
+    return (hashes >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view(np.int64).ravel()
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)``: the sorted hashes of each text's unit elements."""
+    """``(doc_id, shingles)``: the packed hashes of each text's unit elements."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_chunks(batch, "text"):
                 texts, hashes = _elements(Words(data, offsets, ALNUM_WORDS))
-                short = (hashes >> np.uint64(24)).view(np.int64)
-                short = short[np.lexsort((short, texts))]
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch.column("doc_id").slice(row, end - row),
-                        "shingles": pa.ListArray.from_arrays(pa.array(np.searchsorted(texts, np.arange(end - row + 1)), pa.int32()), pa.array(short)),
-                    }
-                )
+                order = np.argsort(texts, kind="stable")
+                packed, cuts = _pack(hashes[order]), np.searchsorted(texts[order], np.arange(end - row + 1))
+                sets = [packed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(row, end - row), "shingles": pa.array(sets, pa.binary())})
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles binary")
 
 
 def _strongest_links(least: float):
@@ -143,42 +150,78 @@ def _strongest_links(least: float):
     return link
 
 
-def _links_between_parts(least: float):
-    """For each row's ``members`` all pairs from different parts whose estimated
-    similarity is not below ``least``."""
+def _likely_across_parts(least: float):
+    """For each row's ``members`` those that have a likely partner in another part, as
+    ``(ids, parts)``; ``least`` bounds the estimated similarity."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, parts = [], []
             for members in batch.column("members"):
-                ids, part = (members.values.field(c).to_numpy() for c in ("id", "part"))
+                order = np.argsort(members.values.field("id").to_numpy())
+                own, part = (members.values.field(c).to_numpy()[order] for c in ("id", "part"))
                 marks = np.frombuffer(b"".join(members.values.field("marks").to_pylist()), np.uint8)
-                marks = marks.reshape(len(ids), -1)
-                found = [np.empty((0, 2), np.int64)]
-                for i in range(len(ids) - 1):
+                marks = marks.reshape(len(own), -1)[order]
+                likely = np.zeros(len(own), bool)
+                for i in range(len(own) - 1):
                     other = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
                     other = other[(marks[other] == marks[i]).mean(axis=1) >= least]
-                    found.append(np.stack([np.full(len(other), ids[i]), ids[other]], axis=1))
-                a, b = np.sort(np.concatenate(found), axis=1).T
-                yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
-
-    return link
+                    likely[other] = True
+                    likely[i] |= len(other) > 0
+                if likely.any():
+                    ids.append(own[likely])
+                    parts.append(part[likely])
+            yield pa.record_batch({"ids": pa.array(ids, pa.list_(pa.int64())), "parts": pa.array(parts, pa.list_(pa.int64()))})
+
+    return choose
+
+
+def _joining_links(least: float):
+    """Compares the texts of one piece across their parts, and gives the links ``(a, b)``
+    of similar ones that join two parts."""
+
+    def join(piece: pa.Table) -> pa.Table:
+        sets = [_unpack(s) for s in piece["shingles"].to_pylist()]
+        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+        sizes = np.array([len(sets[i]) for i in order])
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        _, shingles = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+        ids = piece["id"].to_numpy()[order]
+        _, part = np.unique(piece["part"].to_numpy()[order], return_inverse=True)
+        mine, links = np.zeros(len(shingles), bool), [np.empty((0, 2), np.int64)]
+        for i in np.flatnonzero(part != np.bincount(part).argmax()):
+            # Only texts of a like size can be similar; they lie side by side.
+            low, high = np.searchsorted(sizes, least * sizes[i] - 1), np.searchsorted(sizes, sizes[i] / least + 1)
+            if (part[low:high] == part[i]).all():
+                continue
+            own = shingles[starts[i] : starts[i + 1]]
+            mine[own] = True
+            common = np.add.reduceat(mine[shingles[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+            mine[own] = False
+            for j in low + np.flatnonzero(common >= least * (sizes[i] + sizes[low:high] - common)):
+                if part[j] != part[i]:
+                    links.append(np.sort(ids[[i, j]])[None])
+                    part[part == part[j]] = part[i]
+        a, b = np.concatenate(links).T
+        return pa.table({"a": a, "b": b})
+
+    return join
 
 
 def _similar(least: float):
-    """Tells for the pairs ``(a, b)`` if their sets have at least this Jaccard similarity."""
+    """Those of the pairs ``(a, b)`` whose sets have at least this Jaccard similarity."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
             alike = np.zeros(len(batch), bool)
-            for i in range(len(batch)):
-                x, y = (c[i].values.to_numpy() for c in (left, right))
-                if min(len(x), len(y)) >= least * max(len(x), len(y)):
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
+            for i, (left, right) in enumerate(zip(batch.column("left"), batch.column("right"))):
+                x, y = left.as_buffer().size // 5, right.as_buffer().size // 5
+                if min(x, y) >= least * max(x, y):
+                    both = np.concatenate([_unpack(left.as_buffer()), _unpack(right.as_buffer())])
+                    both.sort()
                     common = np.count_nonzero(both[1:] == both[:-1])
                     alike[i] = common >= least * (len(both) - common)
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike)})
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
 
     return judge
 
@@ -196,25 +239,33 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"])
 
 
-def _judged(docs: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """``(a, b, alike)`` for all ``links``, by the shingles of both texts."""
-    some = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(shingle_sets(_rows_of(docs, some)), "shingles")
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, shingles)`` for each of the document ids in ``ids`` (``id``), stored."""
+    some = _rows_of(docs, ids.select(F.col("id").alias("doc_id")).distinct())
+    return saved(shingle_sets(some).withColumnRenamed("doc_id", "id"), "shingles")
+
+
+def _confirmed(docs: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Those of ``links`` ``(a, b)`` whose texts are similar by their shingles."""
+    links = saved(links.distinct(), "likely-links")
+    sets = _sets_of(docs, links.select(F.explode(F.array("a", "b")).alias("id")))
     pairs = (
-        links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", "left", "right")
+        links.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
     )
-    return saved(pairs.mapInArrow(_similar(least), "a long, b long, alike boolean"), "judged")
+    return saved(pairs.mapInArrow(_similar(least), "a long, b long"), "links")
 
 
-def _with_new(docs: DataFrame, judged: DataFrame | None, links: DataFrame, least: float) -> DataFrame:
-    """``judged`` with those of ``links`` that it lacks."""
-    links = links.distinct()
-    if judged is None:
-        return _judged(docs, saved(links, "likely"), least)
-    links = saved(links.join(judged, ["a", "b"], "left_anti"), "likely")
-    return judged if links.isEmpty() else judged.unionByName(_judged(docs, links, least))
+def _joined_parts(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` of similar texts that join different parts of any row's ``members``.
+
+    Members that several buckets bring together are compared once.
+    """
+    likely = members.mapInArrow(_likely_across_parts(least - LIKELY), "ids array<long>, parts array<long>")
+    likely = saved(likely.dropDuplicates(["ids"]), "likely-members")
+    rows = likely.select(F.xxhash64("ids").alias("piece"), F.explode(F.arrays_zip("ids", "parts")).alias("m"))
+    rows = rows.select("piece", F.col("m.ids").alias("id"), F.col("m.parts").alias("part"))
+    pieces = rows.join(_sets_of(docs, rows), "id").groupBy("piece")
+    return saved(pieces.applyInArrow(_joining_links(least), "a long, b long"), "links")
 
 
 def _meetings(keys: DataFrame, crowd: int) -> DataFrame:
@@ -280,16 +331,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) ->
     classes = saved(classes.select("words_hash", F.col("c.doc_id").alias("id"), "c.bands", "c.marks"), "classes")
     marks = classes.select("id", "marks")
     keys = classes.select("id", F.explode("bands").alias("key"))
-    judged, depth = None, 0
+    links, depth = None, 0
     while True:
         met = _meetings(keys, crowd)
-        links = _members(met.withColumn("part", F.col("id")), marks).mapInArrow(_strongest_links(least - LIKELY), "a long, b long")
-        judged = _with_new(docs, judged, links, least)
-        grouped = components(judged.where("alike").select("a", "b")).toDF("id", "part")
+        likely = _members(met.withColumn("part", F.col("id")), marks).mapInArrow(_strongest_links(least - LIKELY), "a long, b long")
+        new = _confirmed(docs, likely, least)
+        links = new if links is None else links.unionByName(new)
+        grouped = components(links).toDF("id", "part")
         placed = met.join(grouped, "id", "left").withColumn("part", F.coalesce("part", "id"))
         pieces, crowds = _still_apart(placed, crowd)
-        links = _members(pieces, marks).mapInArrow(_links_between_parts(least - LIKELY), "a long, b long")
-        judged = _with_new(docs, judged, links, least)
+        links = links.unionByName(_joined_parts(docs, _members(pieces, marks), least))
         crowds = saved(crowds, "crowded")
         if crowds.isEmpty():
             break
@@ -297,7 +348,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, crowd: int = CROWD) ->
         finer = finer_bands(_rows_of(docs, crowds.select(F.col("id").alias("doc_id")).distinct()), depth)
         split = crowds.join(finer, "id").select("id", "key", F.posexplode("finer").alias("band", "part"))
         keys = saved(split.select("id", F.xxhash64("key", "band", "part").alias("key")), "finer-keys")
-    grouped = components(judged.where("alike").select("a", "b")).toDF("id", "group")
+    grouped = components(links).toDF("id", "group")
     groups = (
         found.join(classes.select("words_hash", "id"), "words_hash")
         .join(grouped, "id", "left")
