@@ -29,3 +29,20 @@ def test_stages(spark, tmp_dir):
     assert all(r.n_chars == len(r.text) for r in kept.values())
     packed = corpus_pipeline.run(spark, tmp_dir).collect()
     assert {r.doc_id for r in packed} == left[-1]
+
+
+def test_clashing_names_missing_ids_and_empty_tables(spark, tmp_dir):
+    rng = random.Random(12)
+    say = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    item, own = say(12), {name: name for name in ("same", "removed", "kept", "n_bytes", "lang_pred", "rest", "row", "a.b")}
+    texts = [(None, say(40) + " " + item), (None, say(30)), (None, None), (4, say(50)), (5, say(30) + " " + item)]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"`{c}` string" for c in own)
+    documents = spark.createDataFrame([(i, t, "x", *own.values()) for i, t in texts], schema)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    for docs, want in ((documents, {(None, texts[1][1]), texts[3]}), (documents.limit(0), set())):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = saved(stage(spark, docs, tmp_dir), "stage")
+            assert docs.columns == documents.columns
+            assert all(tuple(r)[3:] == tuple(own) for r in docs.collect())
+        assert {(r.doc_id, r.text) for r in docs.collect()} == want
+        assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, tmp_dir).collect()} == {i for i, _ in want}
