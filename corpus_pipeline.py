@@ -23,10 +23,26 @@ from weft.llm.storage import saved
 from weft.sources.tables import read_table
 
 
+def _others(docs: DataFrame) -> dict[str, str]:
+    return {c: f"rest.c{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, rest)`` with all other columns in ``rest``, out of reach of the
+    names that an operator gives its results."""
+    rest = [F.col(f"`{c}`").alias(name.removeprefix("rest.")) for c, name in _others(docs).items()]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *rest).alias("rest"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` for the rows of ``found``."""
+    return found.select(*(F.col(_others(docs).get(c, c)).alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a language; the languages are learnt from ``lang``."""
-    found = identify(docs, Classifier.fit(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = identify(_packed(docs), Classifier.fit(docs))
+    return _unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,29 +52,32 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     stage would take them for copies of each other and cut all of their text.
     """
     same = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.coalesce("text", F.lit("")), 256)))
-    marked = docs.withColumn("same", same)
+    marked = _packed(docs).withColumn("same", same)
     repeated = saved(marked.groupBy("same").agg(F.count("*").alias("n")).where("n > 1").select("same"), "repeated-rows")
-    first = F.min(F.struct("text", *(c for c in docs.columns if c != "text"))).alias("row")
-    one_each = marked.join(repeated, "same", "left_semi").groupBy("same").agg(first).select("row.*")
-    docs = marked.join(repeated, "same", "left_anti").select(docs.columns).unionByName(one_each)
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    first = F.min(F.struct("text", "doc_id", "rest")).alias("row")
+    one_each = marked.join(repeated, "same", "left_semi").groupBy("same").agg(first).select("row.doc_id", "row.text", "row.rest")
+    rows = marked.join(repeated, "same", "left_anti").drop("same").unionByName(one_each)
+    copies = near_duplicates(rows).where(~F.col("kept")).select("doc_id")
+    return _unpacked(rows.join(copies, "doc_id", "left_anti"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their texts without passages that occur more than once."""
     # A cut can leave part of a character, which is marked as such.
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    left = without_repeats(docs).withColumn("text", text)
+    left = _unpacked(without_repeats(_packed(docs)).withColumn("text", text), docs)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    return left
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten-word window with the benchmark items in ``sf_dir``."""
-    hit = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    # Rows without an id are judged too, so rows are told apart by id and text.
+    rows = _packed(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
+    hit = contamination(texts, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select(F.col("doc_id").alias("row"))
+    return _unpacked(rows.join(hit, "row", "left_anti"), docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
