@@ -4,10 +4,13 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
+from weft.llm.contextmixing import SHORT, SLOT_BITS, Mixer, in_pieces, with_shared_beginnings
 from weft.llm.lmscore import score_documents
 from weft.llm.queries import document_scores
 
@@ -44,3 +47,24 @@ def test_held_out_texts(spark):
     scored = document_scores(spark, data_dir("sf0.01"))
     new, learnt = (scored.where(c).agg(F.avg("bits_per_byte")).first()[0] for c in ("held_out", "not held_out"))
     assert learnt < new < 3.2
+
+
+def test_beginnings_are_counted_across_pieces(spark):
+    words = {w: n for n, w in enumerate([b"", b"a", b"ab", b"abc", b"abd", b"b", b"ba", "\u00e9t\u00e9".encode(), b"x" * 50, b"x" * 49, b"abcd" * 9])}
+    bits = lambda w: "".join(f"{c:08b}" for c in w + b"\0")
+    begins = Counter()
+    for w, n in words.items():
+        for i in range(len(bits(w)) + 1):
+            begins[bits(w)[:i]] += n
+    want = {w: [math.log((begins[b[:i] + "1"] + 0.02) / (begins[b[:i] + "0"] + 0.02)) for i in range(len(b))] for w in words for b in [bits(w)]}
+
+    table = spark.createDataFrame([(i, bytearray(w), n) for i, (w, n) in enumerate(words.items())], "hash long, word binary, n long")
+    pieces = with_shared_beginnings(in_pieces(table.repartition(3), piece_bytes=8)).toArrow()
+    names = set(pieces["piece"].to_pylist())
+    assert len(names) > 4
+    mixer = Mixer(np.zeros((SHORT, 1 << SLOT_BITS, 3), np.float32))
+    for name in names:
+        part, found, odds, _ = mixer.inputs(pieces.filter(pc.equal(pieces["piece"], name)), learning=False)
+        for i, word in enumerate(part["word"].to_pylist()):
+            assert np.allclose(odds[found.word == i, SHORT], want.pop(word), atol=1e-4)
+    assert not want
