@@ -37,6 +37,19 @@ def test_notices_with_inserted_words(spark):
     assert got[3].labels == "apache-2" and got[3].n_base == 1
 
 
+def test_one_part_said_often_is_no_notice(spark):
+    whole = "under the terms of the GNU General Public License, version 2"
+    texts = {
+        1: "cc by sa, cc by sa, cc by sa",
+        2: "of the gnu " * 7,
+        3: "of the gnu " * 7 + whole,
+        4: "of the gnu x general public license x " * 5,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in license_labels(docs).collect()}
+    assert got == {1: ("", 0), 2: ("", 0), 3: ("gpl-2", 1), 4: ("", 0)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "cc by nc"), (1, "cc by nc"), (None, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_words, r.base_labels) for r in license_labels(docs).collect()} == {(1, 3, "cc-by-nc"), (None, 0, "")}

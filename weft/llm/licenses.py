@@ -2,8 +2,11 @@
 
 Every run of three words of a text and of a notice is hashed and joined.  Matches of
 one occurrence share the difference of their two positions, its diagonal; inserted or
-missing words move it by a few places.  Matches are therefore counted by diagonal,
-neighbouring diagonals are merged, and spans that hold enough of the notice count.
+missing words move it by a few places.  Matches are therefore counted by diagonal and
+neighbouring diagonals are merged.  A merged span counts if it holds enough different
+parts of the notice; saying one part several times adds nothing.  Where a span runs on
+for more than twice the notice, parts of separate places could add up, so its best
+diagonal must hold enough alone.
 
 The scan uses built-in expressions only, and reads each text once.
 """
@@ -91,7 +94,7 @@ def license_spans(
         .groupBy("doc_id", "notice", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(
             F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("n_grams").alias("n_grams"),
-            F.count_distinct("place").alias("votes"), F.min("at").alias("start"), F.max("at").alias("last"),
+            F.collect_set("place").alias("places"), F.min("at").alias("start"), F.max("at").alias("last"),
         )
     )
     along = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
@@ -102,9 +105,14 @@ def license_spans(
         .groupBy("doc_id", "notice", "span")
         .agg(
             F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("n_grams").alias("n_grams"),
-            F.least(F.sum("votes"), F.first("n_grams")).alias("votes"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("together"),
+            F.max(F.size("places")).alias("alone"),
             F.min("start").alias("start"), F.max("last").alias("last"),
         )
+        .withColumn(
+            "votes",
+            F.when(F.col("last") - F.col("start") + GRAM <= 2 * (F.col("n_grams") + GRAM - 1), F.col("together")).otherwise(F.col("alone")),
+        )
     )
     enough = F.when(F.col("exact"), F.col("votes") == F.col("n_grams")).otherwise(F.col("votes") >= LEAST_SHARE * F.col("n_grams"))
     end = F.col("notice") == -1
