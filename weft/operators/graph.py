@@ -172,6 +172,39 @@ def pagerank(
     return ranks
 
 
+def pagerank_until_stable(
+    transitions: DataFrame,
+    initial: DataFrame,
+    tolerance: float,
+    beta: float = 0.15,
+    max_steps: int = 1000,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Runs the lazy walk until a step changes no rank by more than ``tolerance``.
+
+    Returns ``(node, rank, steps)`` after that step, ``steps`` being its number.  A node
+    ranked for the first time changed from 0.  Raises if ``max_steps`` do not suffice.
+    Each step is saved with the ranks before it, so the change is one small aggregate.
+    """
+    spark = transitions.sparkSession
+    state_dir = state_dir or new_run_dir(spark, "stable-ranks")
+    ranks = initial.select("node", "rank")
+    trans = transitions.repartition("src").persist()
+    try:
+        for t in range(1, max_steps + 1):
+            before = ranks.withColumnRenamed("rank", "before")
+            path = f"{state_dir}/step-{t:05d}"
+            pagerank_step(trans, ranks, beta).join(before, "node", "left").write.parquet(path)
+            step = spark.read.parquet(path)
+            change = step.agg(F.max(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))))).first()[0]
+            ranks = step.select("node", "rank")
+            if change is None or change <= tolerance:
+                return ranks.withColumn("steps", F.lit(t))
+    finally:
+        trans.unpersist()
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {max_steps} steps")
+
+
 def rank_history(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(iteration, node, rank)`` of every saved step of a run."""
     paths = [p for _, p in sorted(completed_steps(spark, state_dir).items())]

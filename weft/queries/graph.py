@@ -228,6 +228,12 @@ def pagerank_teleport(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank_teleport(graph.transition_matrix(edges), nodes, damping=0.85)
 
 
+def pagerank_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lazy walk until no rank changes by more than 0.00001, and its number of steps."""
+    transitions = graph.transition_matrix(_edges(spark, tables_dir))
+    return graph.pagerank_until_stable(transitions, _priors(spark, tables_dir), tolerance=1e-5, beta=BETA)
+
+
 def top_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 highest-ranked pages after the 30-step run."""
     return graph.top_ranked(pagerank_job(spark, tables_dir), 100)
