@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from weft.operators import linalg
 from weft.operators import recommend as rec
+from weft.operators import titlegrid
 from weft.plans.skew import salted_join
 from weft.streaming import merge
 
@@ -79,6 +81,30 @@ def test_pairs_without_weights_score_the_mean(spark):
     assert row.score == row.mean_rating
 
 
+def popular_titles(spark, users=400, titles=300):
+    """Title 0 is rated by all users, so every user is linked to every title."""
+    rows = [(u, i, float(u % 3 + i % 2)) for u in range(users) for i in {0, u % titles, u * 7 % titles}]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_recommendations_store_no_row_for_each_user_and_title(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("stored-*"))
+    assert rec.recommendations(popular_titles(spark), 2).count() == 800
+    sizes = [spark.read.parquet(str(path)).count() for path in set(folder.glob("stored-*")) - before]
+    assert max(sizes) < 400 * 300 / 4
+
+
+def test_sums_are_the_same_however_the_grid_is_cut(spark, monkeypatch):
+    ratings = spark.createDataFrame(some_ratings(), SCHEMA)
+    found = lambda name: {(r.user_id, r.item_id): pytest.approx(r.score) for r in getattr(rec, name)(ratings).collect()}
+    names = ["predict_ratings", "predict_unrated", "predict_rated_only"]
+    whole = [found(name) for name in names]
+    for name, size in {"USERS_IN_BLOCK": 7, "TITLES_IN_BLOCK": 9, "DENSE_CELLS": 100, "PIECE_CELLS": 5}.items():
+        monkeypatch.setattr(titlegrid, name, size)
+    assert [found(name) for name in names] == whole
+
+
 @pytest.fixture
 def plain_shuffles(spark):
     """Shuffled partitions stay as they are dealt."""
