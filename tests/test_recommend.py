@@ -95,6 +95,13 @@ def test_recommendations_store_no_row_for_each_user_and_title(spark):
     assert max(sizes) < 400 * 300 / 4
 
 
+@pytest.mark.parametrize("name", ["predict_ratings"])
+def test_the_grid_of_users_and_titles_is_not_shuffled(spark, plain_shuffles, name):
+    plan = getattr(rec, name)(popular_titles(spark))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("user_id" in line and ("item_id" in line or "item_b" in line) for line in shuffles)
+
+
 def test_sums_are_the_same_however_the_grid_is_cut(spark, monkeypatch):
     ratings = spark.createDataFrame(some_ratings(), SCHEMA)
     found = lambda name: {(r.user_id, r.item_id): pytest.approx(r.score) for r in getattr(rec, name)(ratings).collect()}
