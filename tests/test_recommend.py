@@ -95,7 +95,7 @@ def test_recommendations_store_no_row_for_each_user_and_title(spark):
     assert max(sizes) < 400 * 300 / 4
 
 
-@pytest.mark.parametrize("name", ["predict_ratings", "predict_unrated", "predict_rated_only", "fill_ratings"])
+@pytest.mark.parametrize("name", ["predict_ratings", "predict_unrated", "predict_rated_only", "fill_ratings", "score_terms"])
 def test_the_grid_of_users_and_titles_is_not_shuffled(spark, plain_shuffles, name):
     plan = getattr(rec, name)(popular_titles(spark))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
