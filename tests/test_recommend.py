@@ -102,6 +102,14 @@ def test_the_grid_of_users_and_titles_is_not_shuffled(spark, plain_shuffles, nam
     assert shuffles and not any("user_id" in line and ("item_id" in line or "item_b" in line) for line in shuffles)
 
 
+def test_predictions_for_some_users_shuffle_no_grid(spark, plain_shuffles):
+    ratings = popular_titles(spark)
+    predicted = rec.predict_ratings(ratings, ratings.where("user_id < 200"))
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "user_id" in line and "item_id" in line for line in plan.splitlines())
+    assert predicted.count() == 200 * 300
+
+
 def test_sums_are_the_same_however_the_grid_is_cut(spark, monkeypatch):
     ratings = spark.createDataFrame(some_ratings(), SCHEMA)
     found = lambda name: {(r.user_id, r.item_id): pytest.approx(r.score) for r in getattr(rec, name)(ratings).collect()}
