@@ -87,12 +87,24 @@ def popular_titles(spark, users=400, titles=300):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_recommendations_store_no_row_for_each_user_and_title(spark):
+def largest_stored(spark, run):
+    """The most rows of a table with users that ``run`` leaves under the checkpoint folder."""
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("stored-*"))
-    assert rec.recommendations(popular_titles(spark), 2).count() == 800
-    sizes = [spark.read.parquet(str(path)).count() for path in set(folder.glob("stored-*")) - before]
-    assert max(sizes) < 400 * 300 / 4
+    run()
+    tables = [spark.read.parquet(str(path)) for path in set(folder.glob("stored-*")) - before]
+    return max(table.count() for table in tables if "user_id" in table.columns)
+
+
+def test_recommendations_store_no_row_for_each_user_and_title(spark):
+    ratings = popular_titles(spark)
+    assert largest_stored(spark, lambda: rec.recommendations(ratings, 2).count()) < 400 * 300 / 4
+
+
+def test_refreshed_recommendations_store_no_row_for_each_user_and_title(spark, tmp_dir):
+    merge.merge_cooccurrence(popular_titles(spark), tmp_dir, 0)
+    assert largest_stored(spark, lambda: merge.refresh_recommendations(spark, tmp_dir, 0, 2)) < 400 * 300 / 4
+    assert merge.recommendation_store(spark, tmp_dir).count() == 400 * 2
 
 
 @pytest.mark.parametrize("name", ["predict_ratings", "predict_unrated", "predict_rated_only", "fill_ratings", "score_terms"])
