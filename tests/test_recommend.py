@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weft.operators import linalg
 from weft.operators import recommend as rec
 from weft.operators import titlegrid
+from weft.plans import jobs
 from weft.plans.skew import salted_join
 from weft.streaming import merge
 
@@ -107,6 +108,12 @@ def test_refreshed_recommendations_store_no_row_for_each_user_and_title(spark, t
     assert merge.recommendation_store(spark, tmp_dir).count() == 400 * 2
 
 
+def test_predictions_are_written_as_gzipped_text(spark, tmp_dir):
+    assert jobs.recommender_job(popular_titles(spark), f"{tmp_dir}/job").count() == 400 * 300
+    parts = list(Path(tmp_dir, "job", "predictions").glob("part-*"))
+    assert parts and all(path.name.endswith(".txt.gz") for path in parts)
+
+
 @pytest.mark.parametrize("name", ["predict_ratings", "predict_unrated", "predict_rated_only", "fill_ratings", "score_terms"])
 def test_the_grid_of_users_and_titles_is_not_shuffled(spark, plain_shuffles, name):
     plan = getattr(rec, name)(popular_titles(spark))._jdf.queryExecution().executedPlan().toString()
