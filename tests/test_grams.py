@@ -1,12 +1,15 @@
 """Gram counts take one shuffle, and records go on over any number of line blocks."""
 
+import gzip
 from collections import Counter
+from glob import glob
 from os import listdir
 
 import pytest
 
 from weft.operators import ngrams
 from weft.operators.records import line_segments
+from weft.plans import jobs
 from weft.sources.tables import corpus_lines
 from weft.streaming import queries
 
@@ -37,6 +40,13 @@ def test_grams_are_not_shuffled(spark):
     assert shuffles and not any("ngram" in line for line in shuffles)
 
 
+def test_written_counts_are_gzipped_and_in_order_within_files(spark, tmp_dir):
+    counts = jobs.ngram_count_job(segments(spark), f"{tmp_dir}/out")
+    files = [gzip.open(f, "rt").read().splitlines() for f in glob(f"{tmp_dir}/out/*.gz")]
+    grams = [[line.split("\t")[0] for line in file] for file in files]
+    assert sum(map(len, grams)) == counts.count() > 0 and all(g == sorted(g) for g in grams)
+
+
 def test_streamed_counts_keep_state_for_lines_only(spark, tmp_dir):
     for part in (LINES[:4], LINES[2:]):
         spark.createDataFrame(part, queries.LINE_SCHEMA).write.mode("append").parquet(f"{tmp_dir}/in")

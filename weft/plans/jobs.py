@@ -35,15 +35,16 @@ def inverted_index_job(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def ngram_count_job(segments: DataFrame, out_dir: str, max_n: int = 5) -> DataFrame:
     """Counts grams of 1 to ``max_n`` words of the record ``segments`` and
-    writes ``gram TAB count`` text to ``out_dir``; returns the counts read back
-    (with ``n``, the gram's number of words)."""
+    writes ``gram TAB count`` text to ``out_dir``, gzipped and with each file in gram
+    order; returns the counts read back (with ``n``, the gram's number of words)."""
     from pyspark.sql import functions as F
 
     from weft.operators.ngrams import gram_counts
     from weft.sources.files import read_keyed
 
     counts = gram_counts(segments, max_n=max_n)
-    write_keyed(counts, out_dir, ["ngram"], ["cnt"])
+    # Most grams are rare, so the counts are as large as the corpus and stay where they were made.
+    write_keyed(counts.sortWithinPartitions("ngram"), out_dir, ["ngram"], ["cnt"], order=False, compression="gzip")
     back = read_keyed(segments.sparkSession, out_dir, ["ngram"], ["cnt"], types={"cnt": "long"})
     return back.select(
         "ngram", F.size(F.split("ngram", " ")).cast("int").alias("n"), "cnt"
