@@ -8,6 +8,7 @@ from os import listdir
 import pytest
 
 from weft.operators import ngrams
+from weft.operators.autocomplete import top_next_words
 from weft.operators.records import line_segments
 from weft.plans import jobs
 from weft.sources.tables import corpus_lines
@@ -40,6 +41,12 @@ def test_grams_are_not_shuffled(spark):
     assert shuffles and not any("ngram" in line for line in shuffles)
 
 
+def test_next_words_are_ranked_where_they_lie(spark):
+    counts = ngrams.gram_counts(segments(spark), leads=True)
+    ranked = top_next_words(ngrams.next_word_counts(counts), 1)
+    assert sorted(ranked.collect()) == sorted(top_next_words(ngrams.next_word_counts(counts.drop("lead")), 1).collect())
+
+
 def test_written_counts_are_gzipped_and_in_order_within_files(spark, tmp_dir):
     counts = jobs.ngram_count_job(segments(spark), f"{tmp_dir}/out")
     files = [gzip.open(f, "rt").read().splitlines() for f in glob(f"{tmp_dir}/out/*.gz")]

@@ -181,7 +181,7 @@ FROM counts WHERE n >= 2
 
 def top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most frequent next words of every phrase, with no threshold."""
-    pairs = ngrams.next_word_counts(ngrams.gram_counts(_delimited_segments(spark, tables_dir)))
+    pairs = ngrams.next_word_counts(ngrams.gram_counts(_delimited_segments(spark, tables_dir), leads=True))
     return ac.top_next_words(pairs, 10)
 
 
