@@ -8,7 +8,7 @@ from weft.functions.text import RECORD_DELIMITER, SENTENCE_CHARS, UNICODE_WORD
 from weft.operators import autocomplete as ac
 from weft.operators import ngrams, records
 from weft.plans import jobs
-from weft.plans.storage import new_run_dir
+from weft.plans.storage import new_run_dir, stored
 from weft.queries.text import lines_of
 from weft.sources.tables import read_table
 
@@ -195,8 +195,8 @@ SELECT prefix, next_word, cnt, rank FROM ranked WHERE rank <= 10
 
 def model_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The autocomplete model of the corpus (delimited records, threshold 20,
-    top 10)."""
-    return ac.autocomplete_model(ngrams.gram_counts(_delimited_segments(spark, tables_dir)))
+    top 10), stored as its readers use it several times."""
+    return stored(ac.autocomplete_model(ngrams.gram_counts(_delimited_segments(spark, tables_dir))))
 
 
 def autocomplete_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
