@@ -12,7 +12,7 @@ from weft.operators import linalg
 from weft.operators import recommend as rec
 from weft.operators import titlegrid
 from weft.plans import jobs
-from weft.plans.skew import salted_join
+from weft.plans.skew import grid_product, salted_join
 from weft.streaming import merge
 
 SCHEMA = "user_id long, item_id long, rating double"
@@ -129,6 +129,13 @@ def test_predictions_for_some_users_shuffle_no_grid(spark, plain_shuffles):
     assert predicted.count() == 200 * 300
 
 
+def test_a_grid_of_small_tables_is_made_by_many_tasks(spark):
+    left, right = (spark.range(300).withColumnRenamed("id", c).coalesce(1) for c in ("a", "b"))
+    grid = grid_product(left, right, ["a"], ["b"], 50)
+    sizes = [r["count"] for r in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 300 and len(sizes) > 10
+
+
 def test_sums_are_the_same_however_the_grid_is_cut(spark, monkeypatch):
     ratings = spark.createDataFrame(some_ratings(), SCHEMA)
     found = lambda name: {(r.user_id, r.item_id): pytest.approx(r.score) for r in getattr(rec, name)(ratings).collect()}
