@@ -23,3 +23,10 @@ def test_too_few_steps_fail(spark):
     ranks = spark.createDataFrame([(1, 1.0)], "node long, rank double")
     with pytest.raises(RuntimeError):
         graph.pagerank_until_stable(edges, ranks, tolerance=1e-9, max_steps=2)
+
+
+def test_ranks_are_not_sent_through_the_driver(spark):
+    links = spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5), (2, 3, 0.5)], "src long, dst long, prob double")
+    ranks = spark.createDataFrame([(1, 0.5), (2, 0.5)], "node long, rank double")
+    plan = graph.pagerank_step(links, ranks)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

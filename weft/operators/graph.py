@@ -82,7 +82,8 @@ def rank_contributions(
     """``(src, dst, value)``: the rank each transition passes on in one step,
     ``(1 - beta) * prob * rank[src]``; a source with no rank passes 0."""
     _, share = _coefficients(beta, float32_beta)
-    r = ranks.select(F.col("node").alias("src"), "rank")
+    # Ranks that are few now may be many later; they never go through the driver.
+    r = ranks.select(F.col("node").alias("src"), "rank").hint("merge")
     return transitions.join(r, "src", "left").select(
         "src", "dst", (F.lit(share) * F.col("prob") * F.coalesce("rank", F.lit(0.0))).alias("value")
     )
@@ -159,7 +160,7 @@ def pagerank(
     ranks = spark.read.parquet(done[start]).select("node", "rank") if start else initial
     last = min(iterations, stop_after) if stop_after is not None else iterations
     if start < last:
-        trans = transitions.repartition("src").persist()
+        trans = transitions.repartition("src").sortWithinPartitions("src").persist()
         try:
             for t in range(start + 1, last + 1):
                 new = pagerank_step(trans, ranks, beta, round_digits, float32_beta)
@@ -189,12 +190,12 @@ def pagerank_until_stable(
     spark = transitions.sparkSession
     state_dir = state_dir or new_run_dir(spark, "stable-ranks")
     ranks = initial.select("node", "rank")
-    trans = transitions.repartition("src").persist()
+    trans = transitions.repartition("src").sortWithinPartitions("src").persist()
     try:
         for t in range(1, max_steps + 1):
             before = ranks.withColumnRenamed("rank", "before")
             path = f"{state_dir}/step-{t:05d}"
-            pagerank_step(trans, ranks, beta).join(before, "node", "left").write.parquet(path)
+            pagerank_step(trans, ranks, beta).join(before.hint("merge"), "node", "left").write.parquet(path)
             step = spark.read.parquet(path)
             change = step.agg(F.max(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))))).first()[0]
             ranks = step.select("node", "rank")
@@ -243,17 +244,17 @@ def pagerank_teleport(
     flagged.select("node", "dangling", F.lit(1.0 / n).alias("rank")).write.parquet(path)
     ranks = spark.read.parquet(path)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    trans = transitions.repartition("src").persist()
+    trans = transitions.repartition("src").sortWithinPartitions("src").persist()
     try:
         for it in range(1, max_iter + 1):
             base = (1.0 - damping) / n + damping * dangling_mass / n
             passed = (
-                trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                trans.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("prob") * F.col("rank")).alias("passed"))
             )
             new = ranks.select("node", "dangling", F.col("rank").alias("old")).join(
-                passed, "node", "left"
+                passed.hint("merge"), "node", "left"
             ).select(
                 "node",
                 "dangling",
