@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,16 @@ def test_beginnings_are_counted_across_pieces(spark):
         for i, word in enumerate(part["word"].to_pylist()):
             assert np.allclose(odds[found.word == i, SHORT], want.pop(word), atol=1e-4)
     assert not want
+
+
+def test_words_that_begin_alike_share_cases():
+    words = [b"abd", b"", b"abc", b"b", b"ab", b"abcd"]
+    bits = {w: "".join(f"{c:08b}" for c in w + b"\0") for w in words}
+    table = pa.table({"hash": range(6), "word": pa.array(words, pa.binary()), "n": [3, 1, 0, 2, 5, 1]})
+    mixer = Mixer(np.zeros((SHORT, 1 << SLOT_BITS, 3), np.float32))
+    for learning in (False, True):
+        taken = [b for w, b in bits.items() if w != b"abc" or not learning]
+        want = {b[: i + learning] for b in taken for i in range(len(b))}
+        _, found, odds, gate, case, one = mixer.cases(table, learning)
+        assert len(odds) == len(gate) == len(one) == len(want) < len(found.value) == sum(map(len, taken))
+        assert (case[one] == np.arange(len(one))).all()
